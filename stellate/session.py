@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
@@ -26,14 +28,20 @@ def build_session(master: str | None = None, app_name: str = "stellate", **conf:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Iterative jobs cut their lineage there. The folder must be on storage every
-    executor can reach; a job refuses to run without one rather than guessing
-    a machine-local path.
+    Iterative jobs cut their lineage there. On a cluster the folder must be on
+    storage every executor can reach, so a job refuses to run without one
+    rather than guess a machine-local path. In local mode, where the one
+    machine is the whole cluster, a fresh temporary folder is used when none
+    is configured.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder")
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(path)
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a shared checkpoint folder")
+        path = tempfile.mkdtemp(prefix="stellate-checkpoints-")
+    sc.setCheckpointDir(path)
     return path
