@@ -135,7 +135,7 @@ def _single_extract(extract: DataFrame, key: str) -> DataFrame:
     n = F.count(F.lit(1)).over(Window.partitionBy(key))
     guard = F.when(n > 1, F.raise_error(F.concat(F.lit(f"extract holds two different rows for {key} "),
                                                  F.col(key).cast("string"))))
-    return rows.filter(guard.isNull())
+    return rows.withColumn("_guard", guard).filter(F.col("_guard").isNull()).drop("_guard")
 
 
 def _apply(history: DataFrame | None, extract: DataFrame, key: str, columns: Sequence[str],

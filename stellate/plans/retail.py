@@ -100,13 +100,21 @@ def build_social_enriched(posts: DataFrame) -> DataFrame:
     minimum joined back on the identity (an identity has a handful of copies at
     most), and the first day overall is a one-row broadcast.
     """
-    enriched = enrich_posts(posts)
+    return build_social_enriched_from(enrich_posts(posts), first_load=True)
+
+
+def build_social_enriched_from(enriched: DataFrame, first_load: bool) -> DataFrame:
+    """Rows of enriched posts that a day-by-day insert-only load would store (see ``build_social_enriched``).
+
+    With ``first_load`` false the target already holds rows, so null identities
+    are never admitted.
+    """
     first_day = enriched.agg(F.min("load_day").alias("_first_day"))
     firsts = (enriched.filter(F.col("social_id").isNotNull())
               .groupBy("social_id").agg(F.min("load_day").alias("_id_first_day")))
     with_first = (enriched.join(F.broadcast(first_day), F.col("load_day") == F.col("_first_day"), "left")
                   .join(firsts, "social_id", "left"))
-    keep = F.when(F.col("social_id").isNull(), F.col("_first_day").isNotNull()).otherwise(
+    keep = F.when(F.col("social_id").isNull(), F.col("_first_day").isNotNull() & F.lit(first_load)).otherwise(
         F.col("load_day") == F.col("_id_first_day"))
     return with_first.filter(keep).select(*ENRICHED_COLUMNS)
 
