@@ -16,32 +16,48 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame,
-                         max_iterations: int = 1000) -> DataFrame:
+def component_labels(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+    """Label the ends of ``edges (a, b)`` with the smallest node of their component; returns ``(node, label)``.
+
+    Alternates large-star and small-star steps: every node hangs its larger neighbours, then its smaller ones, under
+    the smallest neighbour it knows. Chains halve each time, so the rounds grow with the logarithm of the longest
+    chain, and a node with very many neighbours is a grouped minimum, never a list. Raises if the labels have not
+    settled after ``max_iterations`` rounds. Edges with a null end and loops link nothing.
+    """
+    checkpoint_dir(edges.sparkSession)
+    links = (edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .filter("a <> b").filter("a is not null and b is not null").distinct().checkpoint())
+    state = None
+    for _ in range(max_iterations):
+        lowest = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
+        raised = (links.join(lowest, links.b == lowest.node, "left")
+                  .select("a", F.coalesce("low", "b").alias("b")).distinct())
+        lowest = raised.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
+        joined = raised.join(lowest, raised.a == lowest.node)
+        links = (joined.select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
+                                                 F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
+                 .select("e.a", "e.b").filter("a <> b").distinct().checkpoint())
+        now = links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))")).first()
+        if now == state:
+            roots = links.select(F.col("b").alias("node"), F.col("b").alias("label")).distinct()
+            return links.select(F.col("a").alias("node"), F.col("b").alias("label")).union(roots)
+        state = now
+    raise RuntimeError(f"components have not settled after {max_iterations} rounds")
+
+
+def connected_components(nodes: DataFrame, memberships: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has column ``node``; ``memberships`` has ``node`` and ``group``:
-    nodes sharing a group are linked, and links chain. Labels are propagated
-    through the groups (min per group, then min per node) until none changes;
-    a hot group is a grouped minimum with map-side combining, never a list of
-    its members.
+    nodes sharing a group are linked, and links chain. Each member is tied to
+    the smallest member of its group, a grouped minimum, before the components
+    are found.
     """
-    checkpoint_dir(nodes.sparkSession)
-    edges = memberships.select("node", "group").distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct()
-    for i in range(1, max_iterations + 1):
-        group_min = edges.join(labels, "node").groupBy("group").agg(F.min("label").alias("_g"))
-        node_min = edges.join(group_min, "group").groupBy("node").agg(F.min("_g").alias("_n"))
-        new = (labels.join(node_min, "node", "left")
-               .select("node", F.least("label", F.coalesce("_n", "label")).alias("label")))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    edges.unpersist()
-    return labels
+    first = memberships.groupBy("group").agg(F.min("node").alias("b"))
+    edges = memberships.join(first, "group").select(F.col("node").alias("a"), "b")
+    labels = component_labels(edges, max_iterations)
+    return (nodes.select("node").distinct().join(labels, "node", "left")
+            .select("node", F.coalesce("label", "node").alias("label")))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
@@ -79,6 +95,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")))).first()[0]
         ranks = new.drop("_old")
         if delta is None or delta < tol:
-            break
-    norm.unpersist()
-    return ranks.select("node", "rank")
+            norm.unpersist()
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still changed by {delta} after {max_iterations} rounds")
