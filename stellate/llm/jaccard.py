@@ -9,7 +9,7 @@ in one global order, rare ones first. Two similar sets then share at least c shi
 
 The boundary between them is the set size at which the estimated cost, pairs written against lists scanned, is least.
 Every candidate is then verified on the whole sets. Links are followed to components, so a large group of copies is
-tied together by neighbours instead of being expanded into all its pairs.
+tied together by a few of its members instead of being expanded into all its pairs.
 """
 
 from __future__ import annotations
@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 
 from ..operators.graph import component_labels
 from ..session import checkpoint_dir
+from .counters import blocks, summed
 from .wordhash import batch_words, distinct, grams, mix
 
 WORDS = 5
 PERCENT = 75
 #: Shared counters that rank shingles by how common they are. Two shingles in one counter only share a rank.
-COUNTER_BITS = 20
-_BLOCK = 1 << 14
+COUNTER_BITS = 22
 #: Cost of scanning one posting, with the candidates it brings, against writing one pair of a light set.
 SCAN_COST = 4.0
 
@@ -69,33 +69,16 @@ def _profile(words: int):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(n), pa.array(sig), none.cast(pa.int32()), none.cast(pa.binary())],
                 names=["id", "n", "sig", "block", "counts"])
-        for k in range(len(counts) // _BLOCK):
-            part = counts[k * _BLOCK : (k + 1) * _BLOCK]
-            if part.any():
-                wide = part.astype("<u2" if part.max() < 1 << 16 else "<u8")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.nulls(1, pa.int64())] * 3 + [pa.array([k], pa.int32()), pa.array([wide.tobytes()])],
-                    names=["id", "n", "sig", "block", "counts"])
+        for k, raw in blocks(counts):
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(1, pa.int64())] * 3 + [pa.array([k], pa.int32()), pa.array([raw])],
+                names=["id", "n", "sig", "block", "counts"])
     return run
 
 
-def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for k, raw in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-            part = np.frombuffer(raw, "<u2" if len(raw) == 2 * _BLOCK else "<u8")
-            total[k] = total.get(k, 0) + part.astype(np.int64)
-    for k, part in total.items():
-        yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([part.astype("<u8").tobytes()])],
-                                         names=["block", "counts"])
-
-
-def _levels(blocks: DataFrame) -> np.ndarray:
+def _levels(parts: DataFrame) -> np.ndarray:
     """One byte per counter, higher for more common shingles; a fixed 2**COUNTER_BITS bytes at any input size."""
-    summed = blocks.repartition(8, "block").mapInArrow(_add_blocks, "block int, counts binary")
-    counts = np.zeros(1 << COUNTER_BITS)
-    for k, raw in summed.collect():
-        counts[k * _BLOCK : (k + 1) * _BLOCK] = np.frombuffer(raw, "<u8")
+    counts = summed(parts, 1 << COUNTER_BITS)
     usual = max(1.0, float(np.median(counts)))
     return np.clip(np.log2(np.maximum(counts, 1) / usual) * 12 + 64, 0, 255).astype(np.uint8)
 
@@ -205,18 +188,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = info.filter("n > 0").groupBy("sig").agg(F.min("id").alias("rep"), F.first("n").alias("n"))
     boundary = _boundary([tuple(r) for r in sets.filter("n between 2 and 1000").groupBy("n").count().collect()], percent)
 
-    by_key = Window.partitionBy("key").orderBy("n", "sig")
+    by_key = Window.partitionBy("key").orderBy("sig")
     listed = (docs.mapInArrow(_postings(words, percent, levels, boundary), "key long, sig long, n int")
               .withColumns({"after": F.lead("sig").over(by_key),
                             "lowest": F.first("sig").over(by_key.rowsBetween(Window.unboundedPreceding, 0))})
               .filter("after is null and lowest <> sig or after <> sig")
-              .withColumn("before", F.lag("sig").over(by_key)).select("key", "sig", "n", "before").checkpoint())
+              .select("key", "sig", "n", "lowest").checkpoint())
 
-    # neighbours in the lists first: they tie the large groups of copies together at little cost
+    # first each set against the head of a list that it meets most often: this ties large groups of copies together,
+    # as similar sets are in the same lists and so meet the same heads
     rep = sets.select("sig", "rep")
-    near = (listed.filter("before is not null").groupBy("before", "sig").agg(F.count(F.lit(1)).alias("met"), F.max("n").alias("n"))
-            .filter("met * 20 >= n"))
-    first = _verified(docs, _by_id(near.select(F.col("before").alias("x"), F.col("sig").alias("y")), rep), words, percent)
+    near = (listed.filter("lowest <> sig").groupBy("lowest", "sig").agg(F.count(F.lit(1)).alias("met"), F.max("n").alias("n"))
+            .filter("met * 40 >= n").groupBy("sig").agg(F.max_by("lowest", F.struct("met", "lowest")).alias("head")))
+    first = _verified(docs, _by_id(near.select(F.col("head").alias("x"), F.col("sig").alias("y")), rep), words, percent)
     first = first.checkpoint()
     groups = component_labels(first)
 
@@ -238,9 +222,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # what lies beyond both prefixes can add at most the larger set's rest to the shingles met within them
     rest = F.ceil(F.col("large") * percent / 100) - 1
     enough = (F.col("met") + rest) * (100 + percent) >= percent * (F.col("small") + F.col("large"))
-    second = _verified(docs, met.filter((F.col("pairs") > 0) | enough).select("a", "b"), words, percent)
-
-    label = component_labels(first.union(second))
+    left = met.filter((F.col("pairs") > 0) | enough).select("a", "b", "met").checkpoint()
+
+    # the likeliest partner of each document first; pairs that this ties need no comparison of their own
+    links, label = first, groups
+    for _ in range(2):
+        likely = left.groupBy("b").agg(F.max_by("a", F.struct("met", "a")).alias("a")).select("a", "b").checkpoint()
+        links = links.union(_verified(docs, likely, words, percent)).checkpoint()
+        label = component_labels(links)
+        left = (left.join(likely, ["a", "b"], "left_anti")
+                .join(label.select(F.col("node").alias("a"), F.col("label").alias("la")), "a", "left")
+                .join(label.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b", "left")
+                .filter("la is null or lb is null or la <> lb").select("a", "b", "met").checkpoint())
+    label = component_labels(links.union(_verified(docs, left.select("a", "b"), words, percent)))
     named = (sets.join(label, F.col("rep") == F.col("node"), "left")
              .select("sig", F.coalesce("label", "rep").alias("component_id")))
     return (info.join(named, "sig", "left")

@@ -119,3 +119,14 @@ def batch_words(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, np
         cuts = np.searchsorted(starts, offsets)
         for row in range(first, end):
             yield row, hashes[cuts[row - first] : cuts[row - first + 1]]
+
+
+def anchors(runs: np.ndarray, window: int) -> np.ndarray:
+    """For every ``window`` consecutive runs the position of the smallest hash, the leftmost of equals.
+
+    The choice depends on the words of the window alone: two texts that share it share the chosen run.
+    """
+    if len(runs) < window:
+        return np.zeros(0, dtype=np.int64)
+    views = np.lib.stride_tricks.sliding_window_view(runs, window)
+    return np.arange(len(views)) + views.argmin(axis=1)
