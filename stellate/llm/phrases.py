@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
@@ -26,7 +26,7 @@ from .wordhash import anchors, batch_words, chunks, distinct, grams, words_of
 WORDS = 13
 RUN = 5
 #: Size of the table of shared anchors in bits, at any input size. Fuller tables only let more windows through.
-TABLE_BITS = 26
+TABLE_BITS = 27
 #: Documents whose phrases share an automaton.
 SHARD = 500
 
@@ -62,12 +62,13 @@ def _noted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _window_rows(words: int, table):
     """Windows with a shared anchor: hash, document and position."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shared = np.unpackbits(table.value)
+        shared = table.value
         for batch in batches:
             ids, found, owner, place = batch.column("id").to_numpy(), [], [], []
             for row, h in batch_words(batch.column("text")):
                 runs = grams(h, RUN)
-                at = np.flatnonzero(shared[_bit(runs[anchors(runs, words - RUN + 1)])])
+                bit = _bit(runs[anchors(runs, words - RUN + 1)])
+                at = np.flatnonzero(shared[bit >> 3] & (1 << (bit & 7)).astype(np.uint8))
                 found.append(grams(h, words)[at])
                 owner.append(np.full(len(at), ids[row]))
                 place.append(at.astype(np.int32))
@@ -147,13 +148,14 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .filter("id is not null"))
     twice = (docs.mapInArrow(_anchor_rows(words), "anchor long, id long").groupBy("anchor")
              .agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high"))
-    table = np.zeros(1 << TABLE_BITS, dtype=bool)
+    table = np.zeros(1 << (TABLE_BITS - 3), dtype=np.uint8)
     for (raw,) in twice.select("anchor").mapInArrow(_noted, "bits binary").toLocalIterator():
-        table[np.frombuffer(raw, np.int32)] = True
-    shared = spark.sparkContext.broadcast(np.packbits(table))
+        bit = np.frombuffer(raw, np.int32)
+        np.bitwise_or.at(table, bit >> 3, (1 << (bit & 7)).astype(np.uint8))
+    shared = spark.sparkContext.broadcast(table)
     windows = docs.mapInArrow(_window_rows(words, shared), "window long, id long, place int")
-    first = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("high")).filter("first < high")
-    repeated = (windows.join(first.select("window", "first"), "window").filter("first < id")
+    first = F.first("id").over(Window.partitionBy("window").orderBy("id"))
+    repeated = (windows.withColumn("first", first).filter("first < id")
                 .groupBy("id").agg(F.collect_list("place").alias("places"), F.collect_list("first").alias("firsts")))
     return (docs.join(repeated, "id", "left")
             .mapInArrow(_located(words), "id long, n_words long, n_removed long, kept string").withColumnRenamed("id", id_col))
