@@ -86,27 +86,32 @@ def _write_all(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str
     return spark.createDataFrame(rows, "table string, path string, rows bigint")
 
 
+def stored_social_posts(spark: SparkSession, target: str) -> DataFrame | None:
+    """The posts of all finished loads, or None before the first. The log decides which folders count."""
+    log = read_log(spark, f"{target}/_log")
+    paths = [r["path"] for r in log.select("path").distinct().collect()] if log is not None else []
+    return spark.read.parquet(*paths) if paths else None
+
+
 def load_social_posts(spark: SparkSession, posts: DataFrame, target: str) -> int:
     """Insert-only load of every arrival day not yet loaded, in one catch-up batch.
 
-    Days already in the load log are skipped, so reloading a day appends
-    nothing and a stopped load resumes with the first day not yet loaded.
-    Within the catch-up, each identity keeps the rows of its first new day,
-    exactly as loading the days one by one would.
+    Each load writes a folder of its own and then its days to the log, in one file. A load that stops in between
+    leaves a folder that no reader opens, and the next one loads the same days again. Within the catch-up,
+    each identity keeps the rows of its first new day, exactly as loading the days one by one would.
     """
-    log = read_log(spark, f"{target}/_log")
+    log, stored = read_log(spark, f"{target}/_log"), stored_social_posts(spark, target)
     loaded = {r["entry"] for r in log.collect()} if log is not None else set()
     enriched = retail.enrich_posts(posts)
     new = enriched.filter(~F.col("load_day").cast("string").isin(list(loaded))) if loaded else enriched
-    stored = spark.read.parquet(f"{target}/rows") if loaded else None
-    batch = retail.build_social_enriched_from(new, first_load=not loaded)
-    if stored is not None:
-        batch = batch.join(stored.select("social_id").distinct(), "social_id", "left_anti")
-    days = [str(r[0]) for r in new.select("load_day").distinct().collect()]
-    batch.write.mode("append").parquet(f"{target}/rows")
+    days = sorted(str(r[0]) for r in new.select("load_day").distinct().collect())
     if days:
-        ordered = sorted(days)
-        append_log(spark, f"{target}/_log", ordered[0], f"{target}/rows", tuple(ordered[1:]))
+        batch = retail.build_social_enriched_from(new, first_load=not loaded)
+        if stored is not None:
+            batch = batch.join(stored.select("social_id").distinct(), "social_id", "left_anti")
+        path = f"{target}/load={new_run_id()}"
+        batch.write.parquet(path)
+        append_log(spark, f"{target}/_log", days[0], path, tuple(days[1:]))
     return len(days)
 
 
@@ -121,7 +126,7 @@ def retail_model_build(spark: SparkSession, root: str, warehouse: str | None = N
         "dim_date": retail.build_dim_date(orders)}, warehouse)
     paths = {r["table"]: r["path"] for r in first.collect()}
     load_social_posts(spark, read_source(spark, root, "social_media"), f"{warehouse}/social_enriched")
-    enriched = spark.read.parquet(f"{warehouse}/social_enriched/rows")
+    enriched = stored_social_posts(spark, f"{warehouse}/social_enriched")
     second = _write_all(spark, {
         "dim_social_media": retail.clean_posts(read_source(spark, root, "social_media")),
         "platform_sentiments": retail.build_platform_sentiments(enriched),
@@ -129,7 +134,7 @@ def retail_model_build(spark: SparkSession, root: str, warehouse: str | None = N
         "web_traffic": retail.build_web_traffic(read_source(spark, root, "weblogs")),
         "fact_sales": retail.build_fact_sales(orders, reviews, spark.read.parquet(paths["product_history"]),
                                               spark.read.parquet(paths["dim_date"]))}, warehouse)
-    social = spark.createDataFrame([("social_enriched", f"{warehouse}/social_enriched/rows", enriched.count())],
+    social = spark.createDataFrame([("social_enriched", f"{warehouse}/social_enriched", enriched.count())],
                                    "table string, path string, rows bigint")
     return first.unionByName(social).unionByName(second)
 

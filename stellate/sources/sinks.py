@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,11 +21,14 @@ def new_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-def _try_read(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there; any other fault is raised."""
     try:
         return spark.read.parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as fault:
+        if fault.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 LOG_SCHEMA = T.StructType([T.StructField("entry", T.StringType()), T.StructField("path", T.StringType()),
@@ -39,7 +43,7 @@ def append_log(spark: SparkSession, log_path: str, entry: str, path: str, more:
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame | None:
-    return _try_read(spark, log_path)
+    return read_if_stored(spark, log_path)
 
 
 def table_refresh(df: DataFrame, table_root: str, run_id: str) -> str:
