@@ -8,6 +8,7 @@ split is fixed by its seed and independent of partitioning.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from ..functions.text import SENTIMENT_LABELS
 from ..sources.raw import read_source
 from .analytics import customer_rfm
+from ..operators.keys import gap_free_key
+from ..session import checkpoint_dir
 from .retail import clean_posts
 
 DEFAULT_SEED = 42
@@ -34,7 +37,7 @@ def holdout_flag(identity, seed: int = DEFAULT_SEED, share: float = HOLDOUT_SHAR
 
 
 def _text_features(text_col: str, num_features: int = 1 << 18) -> list:
-    return [RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=r"\W+", minTokenLength=1),
+    return [RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=1),
             HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features),
             IDF(inputCol="_tf", outputCol="features", minDocFreq=2)]
 
@@ -130,6 +133,7 @@ def product_recommendations(spark: SparkSession, root: str, k: int = 10, seed: i
     the review rating, if any. Products the customer already bought are kept
     out of the recommendations.
     """
+    checkpoint_dir(spark)
     orders = read_source(spark, root, "orders_data").filter(
         F.col("CustomerID").isNotNull() & F.col("ProductID").isNotNull())
     bought = orders.groupBy("CustomerID", "ProductID").agg(F.count_distinct("OrderID").cast("double").alias("_w"))
@@ -138,14 +142,22 @@ def product_recommendations(spark: SparkSession, root: str, k: int = 10, seed: i
                 .groupBy(F.col("customer_id").alias("CustomerID"), F.col("product_id").alias("ProductID"))
                 .agg(F.avg(F.coalesce(F.col("rating"), F.lit(3))).cast("double").alias("_w")))
     inter = bought.unionByName(reviewed).groupBy("CustomerID", "ProductID").agg(F.sum("_w").alias("strength"))
-    inter = inter.filter((F.col("CustomerID") < 2 ** 31) & (F.col("ProductID") < 2 ** 31)).select(
-        F.col("CustomerID").cast("int").alias("user"), F.col("ProductID").cast("int").alias("item"), "strength")
+    # the estimator takes 32-bit ids, so customers and products are numbered
+    users = gap_free_key(inter.select("CustomerID").distinct(), ["CustomerID"], "user").checkpoint()
+    items = gap_free_key(inter.select("ProductID").distinct(), ["ProductID"], "item").checkpoint()
     als = ALS(userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True, rank=16, maxIter=10,
               regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop")
-    model = als.fit(inter)
-    recs = model.recommendForAllUsers(k + 20).select("user", F.posexplode("recommendations").alias("_pos", "_r"))
-    recs = recs.select(F.col("user").cast("bigint").alias("CustomerID"), F.col("_r.item").cast("bigint").alias("ProductID"),
-                       F.col("_r.rating").cast("double").alias("score"))
+    model = als.fit(inter.join(users, "CustomerID").join(items, "ProductID").select("user", "item", "strength"))
+    # a customer who bought n products needs the best k + n to keep k others; customers are taken by the scale of n
+    scale = F.ceil(F.log2(F.count(F.lit(1)) + 1)).cast("int").alias("scale")
+    held = (users.join(bought.groupBy("CustomerID").agg(scale), "CustomerID", "left")
+            .select("user", F.coalesce("scale", F.lit(0)).alias("scale")).checkpoint())
+    recs = [model.recommendForUserSubset(held.filter(F.col("scale") == s), k + 2 ** s)
+            for (s,) in sorted(held.select("scale").distinct().collect())]
+    recs = (reduce(DataFrame.union, recs or [model.recommendForAllUsers(k)])
+            .select("user", F.explode("recommendations").alias("_r"))
+            .select("user", F.col("_r.item").alias("item"), F.col("_r.rating").cast("double").alias("score"))
+            .join(users, "user").join(items, "item").select("CustomerID", "ProductID", "score"))
     fresh = recs.join(bought.select("CustomerID", "ProductID"), ["CustomerID", "ProductID"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("CustomerID").orderBy(F.desc("score"), "ProductID"))
     return fresh.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k)
@@ -169,34 +181,32 @@ def customer_segments(spark: SparkSession, root: str, k: int = 4, seed: int = DE
     return out.select("CustomerID", F.col("segment").cast("int"), *cols)
 
 
-def product_demand_forecast(spark: SparkSession, root: str, horizon_weeks: int = 13,
-                            history_weeks: int = 52) -> DataFrame:
+def product_demand_forecast(spark: SparkSession, root: str, horizon_weeks: int = 13) -> DataFrame:
     """Weekly units per product for the next ``horizon_weeks``, from a linear trend.
 
-    The trend is a least-squares line over the last ``history_weeks`` weeks with
-    weeks without sales counted as zero. The zero weeks are never
-    materialized: the sums of the normal equations over all weeks are known in
-    closed form, so only weeks with sales are aggregated.
+    The trend is a least-squares line over all weeks from the first order of any product to the last, with weeks
+    without sales counted as zero. The zero weeks are never materialized: the sums of the normal equations over
+    all weeks are known in closed form, so only weeks with sales are aggregated.
     """
     orders = read_source(spark, root, "orders_data").filter(
         F.col("ProductID").isNotNull() & F.col("OrderDate").isNotNull()).select(*[
             "OrderID", "OrderDate", "CustomerID", "ProductID", "Quantity", "TotalAmount", "PaymentMethod"]).distinct()
     weekly = orders.groupBy("ProductID", F.date_trunc("week", "OrderDate").cast("date").alias("week")).agg(
         F.sum(F.col("Quantity").cast("double")).alias("units"))
-    last = weekly.agg(F.max("week").alias("_last")).withColumn("_k", F.lit(0))
-    w = weekly.withColumn("_k", F.lit(0)).join(F.broadcast(last), "_k").withColumn(
-        "x", (F.datediff("week", "_last") / 7).cast("double") + (history_weeks - 1))
-    w = w.filter(F.col("x") >= 0)
-    n = float(history_weeks)
-    sx = n * (n - 1) / 2
-    sxx = (n - 1) * n * (2 * n - 1) / 6
+    span = weekly.agg(F.min("week").alias("_first"), F.max("week").alias("_last")).withColumn("_k", F.lit(0))
+    w = weekly.withColumn("_k", F.lit(0)).join(F.broadcast(span), "_k").withColumn(
+        "x", (F.datediff("week", "_first") / 7).cast("double"))
+    n = F.col("n")
+    sx, sxx = n * (n - 1) / 2, (n - 1) * n * (2 * n - 1) / 6
     fit = w.groupBy("ProductID").agg(F.sum("units").alias("sy"), F.sum(F.col("x") * F.col("units")).alias("sxy"),
-                                     F.first("_last").alias("_last"))
-    slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
-    intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(n)
-    steps = fit.select("ProductID", "_last", slope.alias("slope"), intercept.alias("intercept"),
+                                     F.first("_last").alias("_last"),
+                                     (F.datediff(F.first("_last"), F.first("_first")) / 7 + 1).cast("double").alias("n"))
+    spread = n * sxx - sx * sx
+    slope = F.when(spread > 0, (n * F.col("sxy") - sx * F.col("sy")) / spread).otherwise(0.0)
+    intercept = (F.col("sy") - slope * sx) / n
+    steps = fit.select("ProductID", "_last", "n", slope.alias("slope"), intercept.alias("intercept"),
                        F.explode(F.sequence(F.lit(1), F.lit(horizon_weeks))).alias("h"))
     return steps.select(
         "ProductID", F.date_add("_last", F.col("h") * 7).alias("week_start"), F.col("h").alias("horizon"),
-        F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * (F.col("h") + history_weeks - 1))
+        F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * (F.col("h") + n - 1))
         .alias("forecast_units"))
