@@ -32,6 +32,8 @@ PERCENT = 75
 COUNTER_BITS = 22
 #: Cost of scanning one posting, with the candidates it brings, against writing one pair of a light set.
 SCAN_COST = 4.0
+#: Times that sets are compared with heads of their lists before all other pairs are formed.
+HEADS = 3
 
 
 def _needed(size, percent: int):
@@ -193,16 +195,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .withColumns({"after": F.lead("sig").over(by_key),
                             "lowest": F.first("sig").over(by_key.rowsBetween(Window.unboundedPreceding, 0))})
               .filter("after is null and lowest <> sig or after <> sig")
-              .select("key", "sig", "n", "lowest").checkpoint())
+              .select("key", "sig", "n").checkpoint())
 
-    # first each set against the head of a list that it meets most often: this ties large groups of copies together,
-    # as similar sets are in the same lists and so meet the same heads
+    # first each set against the head of a list that it meets most often, with other heads each time: this ties large
+    # groups of copies together, as similar sets are in the same lists and so meet the same heads
     rep = sets.select("sig", "rep")
-    near = (listed.filter("lowest <> sig").groupBy("lowest", "sig").agg(F.count(F.lit(1)).alias("met"), F.max("n").alias("n"))
-            .filter("met * 40 >= n").groupBy("sig").agg(F.max_by("lowest", F.struct("met", "lowest")).alias("head")))
-    first = _verified(docs, _by_id(near.select(F.col("head").alias("x"), F.col("sig").alias("y")), rep), words, percent)
-    first = first.checkpoint()
-    groups = component_labels(first)
+    first = groups = None
+    for turn in range(HEADS):
+        heads = listed.groupBy("key").agg(F.min_by("sig", F.xxhash64("sig", F.lit(turn))).alias("head"))
+        near = (listed.join(heads, "key").filter("head <> sig").groupBy("head", "sig")
+                .agg(F.count(F.lit(1)).alias("met"), F.max("n").alias("n")).filter("met * 40 >= n"))
+        pairs = _by_id(near.select(F.col("head").alias("x"), F.col("sig").alias("y"), "met"), rep)
+        if groups is not None:
+            pairs = _apart(pairs, groups)
+        likely = pairs.groupBy("own").agg(F.max_by(F.struct("a", "b"), F.struct("met", "a", "b")).alias("pair")).select("pair.*")
+        found = _verified(docs, likely, words, percent)
+        first = (found if first is None else first.union(found)).checkpoint()
+        groups = component_labels(first)
 
     # then all pairs of a list that are not tied yet: those outside its largest group against the whole list
     member = (listed.join(rep, "sig").join(groups, F.col("rep") == F.col("node"), "left")
@@ -230,10 +239,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         likely = left.groupBy("b").agg(F.max_by("a", F.struct("met", "a")).alias("a")).select("a", "b").checkpoint()
         links = links.union(_verified(docs, likely, words, percent)).checkpoint()
         label = component_labels(links)
-        left = (left.join(likely, ["a", "b"], "left_anti")
-                .join(label.select(F.col("node").alias("a"), F.col("label").alias("la")), "a", "left")
-                .join(label.select(F.col("node").alias("b"), F.col("label").alias("lb")), "b", "left")
-                .filter("la is null or lb is null or la <> lb").select("a", "b", "met").checkpoint())
+        left = _apart(left.join(likely, ["a", "b"], "left_anti"), label).checkpoint()
     label = component_labels(links.union(_verified(docs, left.select("a", "b"), words, percent)))
     named = (sets.join(label, F.col("rep") == F.col("node"), "left")
              .select("sig", F.coalesce("label", "rep").alias("component_id")))
@@ -243,9 +249,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _by_id(pairs: DataFrame, rep: DataFrame) -> DataFrame:
-    """Pairs of signatures as pairs of document ids, the smaller first."""
+    """Pairs of signatures as pairs of document ids, the smaller first; ``own`` is the id of ``y``."""
     a, b = rep.select(F.col("sig").alias("x"), F.col("rep").alias("p")), rep.select(F.col("sig").alias("y"), F.col("rep").alias("q"))
-    return pairs.join(a, "x").join(b, "y").select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b"))
+    return (pairs.join(a, "x").join(b, "y")
+            .select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b"), F.col("q").alias("own"), "met"))
+
+
+def _apart(pairs: DataFrame, label: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` that no links tie together yet."""
+    ends = [label.select(F.col("node").alias(x), F.col("label").alias(f"l{x}")) for x in "ab"]
+    return (pairs.join(ends[0], "a", "left").join(ends[1], "b", "left")
+            .filter("la is null or lb is null or la <> lb").drop("la", "lb"))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
