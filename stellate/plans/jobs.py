@@ -7,7 +7,6 @@ returns a DataFrame listing what it wrote.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
