@@ -32,8 +32,6 @@ PERCENT = 75
 COUNTER_BITS = 22
 #: Cost of scanning one posting, with the candidates it brings, against writing one pair of a light set.
 SCAN_COST = 4.0
-#: Times that sets are compared with heads of their lists before all other pairs are formed.
-HEADS = 3
 
 
 def _needed(size, percent: int):
@@ -97,11 +95,14 @@ def _boundary(sizes: list[tuple[int, int]], percent: int) -> int:
 
 
 def _postings(words: int, percent: int, levels, boundary: int):
-    """Prefix shingles of heavy sets, and prefix pairs of light ones; copies within a batch post once."""
+    """Prefix shingles of heavy sets, and prefix pairs of light ones, with the set's size and their place in it.
+
+    The place of a pair is that of its second shingle less one. Copies within a batch post once.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         level = levels.value
         for batch in batches:
-            seen, keys, owner = set(), [], []
+            seen, keys, places, owner = set(), [], [], []
             for _, s in _sets(batch.column("text"), words):
                 n = len(s)
                 if n < 2 or (sig := _signature(s)) in seen:
@@ -113,23 +114,25 @@ def _postings(words: int, percent: int, levels, boundary: int):
                     head = order[: prefix + 1]
                     i, j = np.triu_indices(len(head), 1)
                     keys.append((mix(head[i]) + head[j]) | np.uint64(1 << 63))
+                    places.append(j - 1)
                     owner.append((sig, n, len(i)))
                 if n * 100 > boundary * percent:
                     keys.append(order[:prefix])
+                    places.append(np.arange(prefix))
                     owner.append((sig, n, prefix))
                 if len(owner) >= 2000:
-                    yield _posted(keys, owner)
-                    keys, owner = [], []
+                    yield _posted(keys, places, owner)
+                    keys, places, owner = [], [], []
             if owner:
-                yield _posted(keys, owner)
+                yield _posted(keys, places, owner)
     return run
 
 
-def _posted(keys: list[np.ndarray], owner: list[tuple[int, int, int]]) -> pa.RecordBatch:
+def _posted(keys: list[np.ndarray], places: list[np.ndarray], owner: list[tuple[int, int, int]]) -> pa.RecordBatch:
     sig, n, times = (np.array(x, dtype=np.int64) for x in zip(*owner, strict=True))
     return pa.RecordBatch.from_arrays(
         [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(sig, times)),
-         pa.array(np.repeat(n, times).astype(np.int32))], names=["key", "sig", "n"])
+         pa.array((np.repeat(n, times) << 32) | np.concatenate(places))], names=["key", "sig", "size_place"])
 
 
 def _whole_sets(words: int, wanted):
@@ -191,31 +194,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     boundary = _boundary([tuple(r) for r in sets.filter("n between 2 and 1000").groupBy("n").count().collect()], percent)
 
     by_key = Window.partitionBy("key").orderBy("sig")
-    listed = (docs.mapInArrow(_postings(words, percent, levels, boundary), "key long, sig long, n int")
+    listed = (docs.mapInArrow(_postings(words, percent, levels, boundary), "key long, sig long, size_place long")
               .withColumns({"after": F.lead("sig").over(by_key),
                             "lowest": F.first("sig").over(by_key.rowsBetween(Window.unboundedPreceding, 0))})
               .filter("after is null and lowest <> sig or after <> sig")
-              .select("key", "sig", "n").checkpoint())
+              .select("key", "sig", F.shiftright("size_place", 32).cast("int").alias("n"),
+                      F.expr("cast(size_place % 4294967296 as int) as place")).checkpoint())
 
-    # first each set against the head of a list that it meets most often, with other heads each time: this ties large
-    # groups of copies together, as similar sets are in the same lists and so meet the same heads
+    # first each set against two heads of the lists that it meets most often: this ties large groups of copies together,
+    # as similar sets are in the same lists and so meet the same heads. One head is the set with the fewest rarer
+    # shingles, which is the least edited copy of a group and so the likeliest to link with the others
     rep = sets.select("sig", "rep")
-    first = groups = None
-    for turn in range(HEADS):
-        heads = listed.groupBy("key").agg(F.min_by("sig", F.xxhash64("sig", F.lit(turn))).alias("head"))
-        near = (listed.join(heads, "key").filter("head <> sig").groupBy("head", "sig")
-                .agg(F.count(F.lit(1)).alias("met"), F.max("n").alias("n")).filter("met * 40 >= n"))
-        pairs = _by_id(near.select(F.col("head").alias("x"), F.col("sig").alias("y"), "met"), rep)
-        if groups is not None:
-            pairs = _apart(pairs, groups)
-        likely = pairs.groupBy("own").agg(F.max_by(F.struct("a", "b"), F.struct("met", "a", "b")).alias("pair")).select("pair.*")
-        found = _verified(docs, likely, words, percent)
-        first = (found if first is None else first.union(found)).checkpoint()
-        groups = component_labels(first)
+    heads = listed.groupBy("key").agg(F.array(F.min_by("sig", F.struct("place", "sig")),
+                                              F.min_by("sig", F.xxhash64("sig"))).alias("heads"))
+    near = (listed.join(heads, "key").select("sig", "n", F.posexplode("heads").alias("turn", "head"))
+            .filter("head <> sig").groupBy("turn", "head", "sig")
+            .agg(F.count(F.lit(1)).alias("met"), F.max("n").alias("n")).filter("met * 12 >= n")
+            .groupBy("turn", "sig").agg(F.max_by("head", F.struct("met", "head")).alias("head")))
+    first = _verified(docs, _by_id(near, rep), words, percent).checkpoint()
+    groups = component_labels(first)
 
     # then all pairs of a list that are not tied yet: those outside its largest group against the whole list
     member = (listed.join(rep, "sig").join(groups, F.col("rep") == F.col("node"), "left")
-              .select("key", "n", "rep", F.coalesce("label", "rep").alias("label")))
+              .select("key", "n", "place", "rep", F.coalesce("label", "rep").alias("label")))
     largest = (member.groupBy("key", "label").agg(F.count(F.lit(1)).alias("held"))
                .groupBy("key").agg(F.max_by("label", F.struct("held", "label")).alias("main"), F.count(F.lit(1)).alias("groups"))
                .filter("groups > 1").drop("groups"))
@@ -223,23 +224,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     few, all_ = mixed.filter("label <> main").alias("x"), mixed.alias("y")
     alike = F.expr(f"x.n * 100 >= y.n * {percent} and y.n * 100 >= x.n * {percent} and x.label <> y.label")
     once = F.expr("y.label = y.main or x.rep < y.rep")
-    met = (few.join(all_, "key").filter(alike & once)
-           .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b"),
-                   F.least("x.n", "y.n").alias("small"), F.greatest("x.n", "y.n").alias("large"),
-                   (F.col("key") < 0).cast("int").alias("pair"))
-           .groupBy("a", "b", "small", "large").agg(F.sum("pair").alias("pairs"), F.count(F.lit(1)).alias("met")))
-    # what lies beyond both prefixes can add at most the larger set's rest to the shingles met within them
-    rest = F.ceil(F.col("large") * percent / 100) - 1
-    enough = (F.col("met") + rest) * (100 + percent) >= percent * (F.col("small") + F.col("large"))
-    left = met.filter((F.col("pairs") > 0) | enough).select("a", "b", "met").checkpoint()
+    # a linked pair shares `least` shingles or more. Of these, over `spare` lie within the first size - least + spare + 1
+    # of both sets, or a pair of them within the first size - least + 2
+    small, large = F.least("x.n", "y.n"), F.greatest("x.n", "y.n")
+    least = F.ceil((small + large) * percent / (100 + percent))
+    spare = F.when(F.col("x.key") < 0, 0).otherwise(F.least(F.floor(large / 32), least - F.ceil(large * percent / 100)))
+    early = (F.col("x.place") + least <= F.col("x.n") + spare) & (F.col("y.place") + least <= F.col("y.n") + spare)
+    left = (few.join(all_, F.expr("x.key = y.key") & alike & once & early)
+            .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b"), spare.alias("spare"))
+            .groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.min("spare").alias("spare"))
+            .filter("met > spare").select("a", "b", "met").checkpoint())
 
     # the likeliest partner of each document first; pairs that this ties need no comparison of their own
-    links, label = first, groups
-    for _ in range(2):
-        likely = left.groupBy("b").agg(F.max_by("a", F.struct("met", "a")).alias("a")).select("a", "b").checkpoint()
-        links = links.union(_verified(docs, likely, words, percent)).checkpoint()
-        label = component_labels(links)
-        left = _apart(left.join(likely, ["a", "b"], "left_anti"), label).checkpoint()
+    likely = left.groupBy("b").agg(F.max_by("a", F.struct("met", "a")).alias("a")).select("a", "b").checkpoint()
+    links = first.union(_verified(docs, likely, words, percent)).checkpoint()
+    left = _apart(left.join(likely, ["a", "b"], "left_anti"), component_labels(links))
     label = component_labels(links.union(_verified(docs, left.select("a", "b"), words, percent)))
     named = (sets.join(label, F.col("rep") == F.col("node"), "left")
              .select("sig", F.coalesce("label", "rep").alias("component_id")))
@@ -249,10 +248,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def _by_id(pairs: DataFrame, rep: DataFrame) -> DataFrame:
-    """Pairs of signatures as pairs of document ids, the smaller first; ``own`` is the id of ``y``."""
-    a, b = rep.select(F.col("sig").alias("x"), F.col("rep").alias("p")), rep.select(F.col("sig").alias("y"), F.col("rep").alias("q"))
-    return (pairs.join(a, "x").join(b, "y")
-            .select(F.least("p", "q").alias("a"), F.greatest("p", "q").alias("b"), F.col("q").alias("own"), "met"))
+    """Pairs ``(head, sig)`` of signatures as pairs ``(a, b)`` of document ids, the smaller first."""
+    head = rep.select(F.col("sig").alias("head"), F.col("rep").alias("other"))
+    return pairs.join(rep, "sig").join(head, "head").select(F.least("rep", "other").alias("a"), F.greatest("rep", "other").alias("b"))
 
 
 def _apart(pairs: DataFrame, label: DataFrame) -> DataFrame:
