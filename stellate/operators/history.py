@@ -9,8 +9,10 @@ a null ``valid_to`` marks the open version. Two change rules exist:
 * timestamp rule: a version opens when the row's own change timestamp is later
   than the open version's start; an equal or earlier timestamp changes nothing.
 
-A key missing from an extract stays open. Identical repeated rows count once;
-two different rows for one key in one extract fail the fold.
+A key missing from an extract stays open. Identical repeated rows count once.
+If one extract holds different rows for a key, the check rule fails the fold, as
+nothing tells which row is right. The timestamp rule folds the row with the
+latest change timestamp; of several, the smallest by its columns in order.
 
 Two equivalent forms are provided. ``fold_*`` folds every extract of a source
 in one pass: one shuffle on the key and a window ordered by extract time
@@ -50,6 +52,13 @@ def _dedupe_by_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.filter(F.col(key).isNotNull()).repartition(key).dropDuplicates()
 
 
+def _latest_of_extract(rows: DataFrame, keys: Sequence[str], updated_at: str) -> DataFrame:
+    """One row per ``keys``: the latest by ``updated_at``, then the smallest by all columns in order, nulls last."""
+    w = Window.partitionBy(*keys).orderBy(F.col(updated_at).desc_nulls_last(),
+                                          *[F.col(c).asc_nulls_last() for c in rows.columns if c not in (*keys, updated_at)])
+    return rows.withColumn("_nth", F.row_number().over(w)).filter("_nth = 1").drop("_nth")
+
+
 def _fail_on_conflict(key: str, at: str, w: Window) -> Column:
     return F.when(F.lag(F.col(at)).over(w) == F.col(at),
                   F.raise_error(F.concat(F.lit(f"extract holds two different rows for {key} "),
@@ -84,14 +93,14 @@ def flag_timestamp_changes(extracts: DataFrame, key: str, updated_at: str = "Mod
     version only opens on a later timestamp, that start is the largest change
     timestamp among the key's earlier extracts.
     """
-    rows = _dedupe_by_key(extracts, key)
+    rows = _latest_of_extract(extracts.filter(F.col(key).isNotNull()).repartition(key), (key, at), updated_at)
     w = Window.partitionBy(key).orderBy(F.col(at))
     earlier = w.rowsBetween(Window.unboundedPreceding, -1)
     open_from = F.max(F.col(updated_at)).over(earlier)
     ts = F.col(updated_at)
     bad_ts = F.when(ts.isNull(), F.raise_error(F.concat(F.lit(f"null {updated_at} for {key} "),
                                                         F.col(key).cast("string"))))
-    status = (F.when(_fail_on_conflict(key, at, w).isNotNull() | bad_ts.isNotNull(), F.lit("error"))
+    status = (F.when(bad_ts.isNotNull(), F.lit("error"))
               .when(open_from.isNull(), F.lit("new"))
               .when(ts > open_from, F.lit("changed"))
               .when(ts == open_from, F.lit("equal"))
@@ -185,7 +194,8 @@ def apply_by_timestamp(history: DataFrame | None, extract: DataFrame, key: str,
     """Fold one extract into a timestamp-rule history; returns the next history."""
     start = F.col(updated_at).cast("timestamp_ntz")
     changed = F.col("_start") > F.col("_h_valid_from")
-    return _apply(history, extract, key, columns, start, changed)
+    latest = _latest_of_extract(extract.filter(F.col(key).isNotNull()).select(*columns), (key,), updated_at)
+    return _apply(history, latest, key, columns, start, changed)
 
 
 def current_versions(history: DataFrame) -> DataFrame:

@@ -114,6 +114,11 @@ def erp_address_history(spark: SparkSession, root: str) -> DataFrame:
     return _history(spark, root, "address")
 
 
+def erp_address_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Address rows of every extract that the history sets aside, whole and as delivered, for repair."""
+    return address_quarantine(read_source(spark, root, "address"))
+
+
 def erp_customer_history(spark: SparkSession, root: str) -> DataFrame:
     return _history(spark, root, "erp_customer")
 

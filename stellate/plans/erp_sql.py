@@ -7,7 +7,8 @@ def timestamp_history(prepared: str, key: str, columns: tuple[str, ...]) -> str:
     """History of a timestamp-rule source given a query of its prepared rows."""
     cols = ", ".join(columns)
     return f"""
-with r as (select distinct {cols}, extracted_at from ({prepared}) where {key} is not null),
+with r as (select {cols}, extracted_at from ({prepared}) where {key} is not null
+           qualify row_number() over (partition by {key}, extracted_at order by ModifiedDate desc, {cols}) = 1),
 f as (select *, max(ModifiedDate) over (partition by {key} order by extracted_at
                                         rows between unbounded preceding and 1 preceding) as _open
       from r),
@@ -18,6 +19,7 @@ select {cols}, ModifiedDate as valid_from,
 from o"""
 
 
+ADDRESS_QUARANTINE_SQL = "select * from address where AddressID is null"
 ADDRESS_PREPARED = """select AddressID, AddressLine1 as AddressLine, City, StateProvinceID, PostalCode, ModifiedDate,
        extracted_at from address where AddressID is not null"""
 CUSTOMER_PREPARED = """select CustomerID, AddressID, StoreID, TerritoryID, AccountNumber, ModifiedDate, extracted_at

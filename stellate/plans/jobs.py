@@ -44,7 +44,9 @@ def fold_next_extract(spark: SparkSession, root: str, source: str, store: str) -
     The next history is written whole to a new folder, never over the one being
     read; a log row naming the extract and folder is appended only after the
     write completes, so a stopped run resumes with the same extract and a
-    folded extract is never folded twice.
+    folded extract is never folded twice. Beside each history go the raw rows
+    without a key (``quarantine``) and the keys that the extract holds different
+    rows for (``conflicts``), in folders of the same name; see ``folded_beside``.
     """
     name, key, rule, tracked, columns, prepare = SNAPSHOTS[source]
     raw = read_source(spark, root, source)
@@ -62,12 +64,27 @@ def fold_next_extract(spark: SparkSession, root: str, source: str, store: str) -
         nxt = apply_by_check(history, extract, key, tracked, columns, t)
     else:
         nxt = apply_by_timestamp(history, extract, key, columns)
-    path = f"{store}/{name}/v={len(done) + 1:05d}-{new_run_id()}"
+    version = f"v={len(done) + 1:05d}-{new_run_id()}"
+    path = f"{store}/{name}/{version}"
     nxt.write.parquet(path)
+    whole = raw.filter(F.col("extracted_at") == F.lit(t))
+    whole.filter(F.col(key).isNull()).write.parquet(f"{store}/{name}/quarantine/{version}")
+    (whole.filter(F.col(key).isNotNull()).distinct().groupBy(key, "extracted_at").agg(F.count(F.lit(1)).alias("rows"))
+     .filter("rows > 1").write.parquet(f"{store}/{name}/conflicts/{version}"))
     append_log(spark, log_path, str(t), path)
     return {"history": name, "source": source, "extracted_at": t, "path": path}
 
 
+def folded_beside(spark: SparkSession, store: str, history: str, kind: str) -> DataFrame | None:
+    """The ``quarantine`` or ``conflicts`` rows of every folded extract, or None before the first.
+
+    The history's log decides which folders count, so a fold that was stopped and done again adds no rows.
+    """
+    log = read_log(spark, f"{store}/{history}/_log")
+    versions = [r["path"].rsplit("/", 1)[1] for r in log.select("path").distinct().collect()] if log is not None else []
+    return spark.read.parquet(*(f"{store}/{history}/{kind}/{v}" for v in versions)) if versions else None
+
+
 def warehouse_snapshot_run(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """The snapshot command: fold the next extract of all eight sources, each history written anew."""
     store = store or default_warehouse(spark, "snapshots")

@@ -26,24 +26,14 @@ def test_matches_reference_sql(spark, scale, name, query, sql):
     assert_same_rows(query(spark, root), duck(root), sql)
 
 
-def _has_conflicting_extract(con, table, key):
-    sql = f"""select count(*) from (select {key}, extracted_at from (select distinct * from {table})
-              where {key} is not null group by all having count(*) > 1)"""
-    return con.execute(sql).fetchone()[0] > 0
+@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
+def test_odd_rows_match_reference_sql(spark, name, query, sql):
+    """The odd tables hold null keys, and extracts with several rows for one key."""
+    root = data_dir("odd")
+    assert_same_rows(query(spark, root), duck(root), sql)
 
 
-@pytest.mark.parametrize("name,query,sql", CASES[:6], ids=[c[0] for c in CASES[:6]])
-def test_odd_rows_match_or_fail_on_conflicts(spark, name, query, sql):
-    """On the odd tables a history either matches or fails because one extract holds two rows for a key."""
-    root = data_dir("odd")
-    con = duck(root)
-    source = {"erp_address_history": ("address", "AddressID"), "erp_customer_history": ("erp_customer", "CustomerID"),
-              "erp_product_history": ("product", "ProductID"),
-              "erp_product_model_history": ("productmodel", "ProductModelID"),
-              "erp_order_line_history": ("salesorderdetail", "SalesOrderDetailID"),
-              "erp_order_header_history": ("salesorderheader", "SalesOrderID")}[name]
-    if _has_conflicting_extract(con, *source):
-        with pytest.raises(Exception, match="two different rows"):
-            query(spark, root).collect()
-    else:
-        assert_same_rows(query(spark, root), con, sql)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_holds_whole_rows_without_a_key(spark, scale):
+    root = data_dir(scale)
+    assert_same_rows(erp.erp_address_quarantine(spark, root), duck(root), erp_sql.ADDRESS_QUARANTINE_SQL)

@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from stellate.operators.history import apply_by_check, apply_by_timestamp, fold_by_check
+from stellate.operators.history import apply_by_check, apply_by_timestamp, fold_by_check, fold_by_timestamp
 from stellate.plans import audit, jobs
+from stellate.sources.raw import read_source
 from tests.helpers import data_dir, spark_rows
 
 
@@ -63,6 +64,29 @@ def test_timestamp_rule_hand_case(spark):
     assert got == [("a", 5, 9), ("a", 9, None)]
 
 
+def test_timestamp_rule_takes_the_latest_of_an_extract(spark):
+    """Of different rows for a key the latest is folded; ties go to the smallest, nulls last."""
+    schema = "id long, v string, w string, ModifiedDate timestamp_ntz, extracted_at timestamp_ntz"
+    d = lambda day: dt.datetime(2024, 1, day)
+    rows = spark.createDataFrame([(1, "a", "x", d(1), d(9)), (1, "z", "x", d(2), d(9)), (2, "b", None, d(3), d(9)),
+                                  (2, "b", "y", d(3), d(9)), (2, None, "a", d(3), d(9)), (None, "n", "n", d(3), d(9))], schema)
+    columns = ["id", "v", "w", "ModifiedDate"]
+    for history in (fold_by_timestamp(rows, "id", columns), apply_by_timestamp(None, rows, "id", columns)):
+        assert sorted((r.id, r.v, r.w) for r in history.collect()) == [(1, "z", "x"), (2, "b", "y")]
+
+
+def test_snapshot_run_keeps_rows_without_a_key_and_reports_conflicts(spark, scratch_dir):
+    root, store = data_dir("odd"), f"{scratch_dir}/odd-snapshots"
+    while jobs.fold_next_extract(spark, root, "address", store):
+        pass
+    address = read_source(spark, root, "address")
+    kept = jobs.folded_beside(spark, store, "erp_address_history", "quarantine")
+    assert _sorted(spark_rows(kept)) == _sorted(spark_rows(address.filter("AddressID is null")))
+    reported = jobs.folded_beside(spark, store, "erp_address_history", "conflicts")
+    several = (address.filter("AddressID is not null").distinct().groupBy("AddressID", "extracted_at").count().filter("count > 1"))
+    assert _sorted(spark_rows(reported)) == _sorted(spark_rows(several)) and reported.count() > 0
+
+
 def test_conflicting_rows_fail(spark):
     rows = spark.createDataFrame([(1, 1, dt.datetime(2024, 1, 1)), (1, 2, dt.datetime(2024, 1, 1))],
                                  "id long, price int, extracted_at timestamp_ntz")
