@@ -206,3 +206,29 @@ def verified_reviews(spark: SparkSession, root: str) -> DataFrame:
     verified = F.coalesce(F.col("first_purchase_date") <= F.to_date("timestamp"), F.lit(False))
     return joined.select("product_id", "customer_id", "timestamp", "rating", "first_purchase_date",
                          verified.alias("verified"))
+
+
+def build_stock_position(products: DataFrame, orders: DataFrame, as_of: str = "2025-01-01") -> DataFrame:
+    """Stock expected per product on the morning of ``as_of``, and the days it lasts at the rate sold since its report.
+
+    The latest reported stock comes from the extracts, as the product history does not follow stock. Order lines are
+    summed per product and day before they meet the reports, so a product with very many lines is no hot key.
+    """
+    day = F.lit(as_of).cast("date")
+    reported = (products.filter(F.col("ProductID").isNotNull() & F.col("Stock").isNotNull()
+                                & (F.col("extracted_at") < day.cast("timestamp_ntz")))
+                .groupBy("ProductID").agg(F.max(F.struct("extracted_at", "Stock")).alias("last"))
+                .select("ProductID", F.col("last.extracted_at").alias("reported_at"), F.col("last.Stock").alias("reported_stock")))
+    daily = (orders.filter(F.col("OrderDate") < day).distinct().groupBy("ProductID", "OrderDate")
+             .agg(F.sum("Quantity").alias("units")))
+    since = F.col("reported_at").cast("date")
+    expected, sold = F.col("reported_stock") - F.col("units_sold"), F.col("units_sold")
+    sums = (reported.join(daily, "ProductID", "left").groupBy("ProductID", "reported_at", "reported_stock")
+            .agg(F.coalesce(F.sum(F.when(F.col("OrderDate") >= since, F.col("units"))), F.lit(0)).alias("units_sold")))
+    return sums.select("ProductID", "reported_at", "reported_stock", "units_sold", expected.alias("expected_stock"),
+                       F.when(sold > 0, F.when(expected < 0, 0.0).otherwise(expected / (sold / F.datediff(day, since))))
+                       .alias("days_left"))
+
+
+def product_stock_position(spark: SparkSession, root: str) -> DataFrame:
+    return build_stock_position(read_source(spark, root, "products_data"), read_source(spark, root, "orders_data"))

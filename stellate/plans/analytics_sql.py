@@ -203,3 +203,16 @@ ORPHAN_REFERENCES_SQL = "\nunion all\n".join(_orphans(*r) for r in (
     ("salesorderdetail", "SalesOrderID", "salesorderheader", "SalesOrderID"),
     ("salesorderdetail", "ProductID", "product", "ProductID"),
     ("product", "ProductModelID", "productmodel", "ProductModelID")))
+
+PRODUCT_STOCK_POSITION_SQL = """
+with r as (select ProductID, extracted_at as reported_at, Stock as reported_stock from products_data
+           where ProductID is not null and Stock is not null and extracted_at < timestamp '2025-01-01'
+           qualify row_number() over (partition by ProductID order by extracted_at desc) = 1),
+s as (select r.*, coalesce((select sum(Quantity) from (select distinct * from orders_data) o
+                            where o.ProductID = r.ProductID and o.OrderDate >= cast(r.reported_at as date)
+                              and o.OrderDate < date '2025-01-01'), 0)::bigint as units_sold from r)
+select *, reported_stock - units_sold as expected_stock,
+       case when units_sold <= 0 then null when reported_stock < units_sold then 0
+            else (reported_stock - units_sold) / (units_sold / date_diff('day', cast(reported_at as date), date '2025-01-01'))
+       end::double as days_left
+from s"""

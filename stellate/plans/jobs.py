@@ -172,10 +172,13 @@ def erp_model_build(spark: SparkSession, root: str, warehouse: str | None = None
 
 
 def run_quality_report(spark: SparkSession, root: str, warehouse: str | None = None) -> tuple[DataFrame, bool]:
-    """Evaluate all rules, write the report as a table and tell whether every rule passed."""
+    """Build and store each checked model once, evaluate all rules on the stored tables and write the report.
+
+    Returns the report and whether every rule passed.
+    """
     warehouse = warehouse or default_warehouse(spark, "quality")
-    path = table_refresh(checks.quality_report(spark, root), f"{warehouse}/quality_report", new_run_id())
+    written = _write_all(spark, checks.build_models(spark, root), warehouse)
+    models = {r["table"]: spark.read.parquet(r["path"]) for r in written.collect()}
+    path = table_refresh(checks.build_quality_report(models), f"{warehouse}/quality_report", new_run_id())
     report = spark.read.parquet(path)
     return report, report.filter(~F.col("passed")).limit(1).count() == 0
-
-

@@ -18,6 +18,7 @@ CASES = [
     (analytics.product_rating_vs_sales, q.PRODUCT_RATING_VS_SALES_SQL),
     (analytics.product_pair_affinity, q.PRODUCT_PAIR_AFFINITY_SQL),
     (analytics.customer_purchase_intervals, q.CUSTOMER_PURCHASE_INTERVALS_SQL),
+    (analytics.product_stock_position, q.PRODUCT_STOCK_POSITION_SQL),
     (analytics.verified_reviews, q.VERIFIED_REVIEWS_SQL),
     (erp_reports.erp_sales_by_territory_month, q.ERP_SALES_BY_TERRITORY_MONTH_SQL),
     (erp_reports.erp_fulfilment_times, q.ERP_FULFILMENT_TIMES_SQL),
