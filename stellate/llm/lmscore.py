@@ -1,104 +1,179 @@
 """Score documents by cross-entropy difference between a target and a background language model.
 
-Both are bigram models over one vocabulary: the most frequent words of the whole corpus, and one class for all others.
-They are smoothed alike, so their per-token losses differ only by what they have read. The score of a text is
-its mean loss under the target model less that under the background model: the lower, the more it is like the target.
+Both are bigram models over every word that either has read. They are smoothed alike, so their per-word losses differ
+only by what they have read. The score of a text is its mean loss under the target model less that under the
+background model: the lower, the more it is like the target.
+
+No task holds a whole model. Texts are stored in chunks of about 1.5 million words. Each chunk sends its distinct words
+and bigrams, counted, to the parts of the hash range; a part adds up what all chunks sent and answers each of them
+with the totals of its own words and bigrams. Parts grow in number with the corpus, and a frequent word comes once
+from each chunk.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .counters import SCHEMA, blocks, summed
-from .wordhash import batch_words
+from ..session import checkpoint_dir
+from .wordhash import batch_words, mix
 
-#: Vocabulary, with the class of other words at 0. A model is a square table of this width.
-VOCABULARY = 2048
 #: Weight of the bigram estimate; the rest goes to single words.
 BIGRAM_WEIGHT = 0.7
+#: Words of a chunk, give or take a text.
+CHUNK = 3 << 19
+#: Words of the corpus for each part of the hash range.
+PART = 1 << 20
+#: Stands before the first word of each text. Hashes of words are odd and larger, those of bigrams even.
+_START = np.ones(1, np.uint64)
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words = np.sort(np.concatenate([np.zeros(0, np.uint64), *(h for _, h in batch_words(batch.column("text"), lower=True))]))
-        starts = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1]))) if len(words) else np.zeros(0, np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(words[starts].view(np.int64)), pa.array(np.diff(np.append(starts, len(words))))],
-                                         names=["word", "held"])
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed, with the first bytes of all values before their second bytes, and so on."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T), codec="zstd", asbytes=True)
+
 
+def _unpacked(raw: bytes, n: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(raw, n * width, codec="zstd"), np.uint8).reshape(width, n)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
-def vocabulary(docs: DataFrame, size: int = VOCABULARY) -> np.ndarray:
-    """Sorted hashes of the ``size`` - 1 most frequent words, A to Z counted as a to z."""
-    top = (docs.select("text").mapInArrow(_word_counts, "word long, held long").groupBy("word").agg(F.sum("held").alias("held"))
-           .orderBy(F.desc("held"), "word").limit(size - 1))
-    return np.sort(np.array([r.word for r in top.collect()], np.int64).view(np.uint64))
 
+def _chunked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as numbers of words in the chunk's own sorted vocabulary, each text after a 0."""
+    task, made = TaskContext.get().partitionId() << 32, 0
+    ids, parts, held = [], [], 0
 
-def _bigrams(words: np.ndarray, h: np.ndarray, size: int) -> np.ndarray:
-    """Cells of the model table that a text reads, one for each word; the first word follows the class of others."""
-    if not len(h):
-        return np.zeros(0, np.int64)
-    at = np.searchsorted(words, h) if len(words) else np.zeros(len(h), np.int64)
-    known = words[np.minimum(at, len(words) - 1)] == h if len(words) else np.zeros(len(h), bool)
-    number = np.where(known, at + 1, 0)
-    return np.concatenate(([0], number[:-1])) * size + number
+    def chunk() -> pa.RecordBatch:
+        read = np.concatenate(parts)
+        parts.clear()
+        words, numbers = np.unique(read, return_inverse=True)
+        own = pa.concat_arrays(ids)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([task + made]), pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own), pa.array([len(words)]),
+             pa.array([_packed(np.diff(words, prepend=np.uint64(0)))]), pa.array([len(numbers)]), pa.array([_packed(numbers.astype(np.uint32))])],
+            names=["chunk", "ids", "n_known", "known", "n_read", "read"])
 
+    for batch in batches:
+        first = 0
+        for row, h in batch_words(batch.column("text"), lower=True):
+            parts += [_START, h | np.uint64(1)]
+            held += len(h) + 1
+            if held >= CHUNK or row == batch.num_rows - 1:
+                ids.append(batch.column("id").slice(first, row + 1 - first))
+                first = row + 1
+            if held >= CHUNK:
+                yield chunk()
+                ids, parts, held, made = [], [], 0, made + 1
+    if parts:
+        yield chunk()
+
+
+class _Grams:
+    """Words and bigrams of a stored chunk, in the order of their hashes."""
+
+    def __init__(self, n_known: int, known: bytes, n_read: int, read: bytes):
+        words = np.cumsum(_unpacked(known, n_known, np.uint64), dtype=np.uint64)
+        self.read = _unpacked(read, n_read, np.uint32).astype(np.int64)
+        self.at = np.flatnonzero(self.read)
+        pairs, self.pair, held = np.unique(self.read[self.at - 1] * n_known + self.read[self.at], return_inverse=True, return_counts=True)
+        self.before, self.word = np.divmod(pairs, n_known)
+        both = mix(words[self.before] * np.uint64(0xD6E8FEB86659FD93) + words[self.word]) & ~np.uint64(1)
+        keys = np.concatenate((words, both))
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+        none = np.zeros(len(pairs), np.int64)
+        #: How often each was read, and how often a word followed it.
+        self.held = np.concatenate((np.bincount(self.word, held, n_known).astype(np.int64), held))[self.order]
+        self.led = np.concatenate((np.bincount(self.before, held, n_known).astype(np.int64), none))[self.order]
+
+
+_STORED = ("n_known", "known", "n_read", "read")
+
+
+def _sent(parts: int):
+    """The counts of each chunk, cut by the parts of the hash range."""
+    edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts)
 
-def _counted(shared, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = shared.value, np.zeros(size * size, np.int64)
         for batch in batches:
-            cells, held = [], 0
-            for row, h in batch_words(batch.column("text"), lower=True):
-                cells.append(_bigrams(words, h, size))
-                held += len(h)
-                if held > 1 << 21 or row == batch.num_rows - 1:
-                    counts += np.bincount(np.concatenate(cells), minlength=size * size)
-                    cells, held = [], 0
-        for k, raw in blocks(counts):
-            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([raw])], names=["block", "counts"])
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
+                grams = _Grams(*(row[c] for c in _STORED))
+                cuts = [0, *np.searchsorted(grams.keys, edges).tolist(), len(grams.keys)]
+                cut = lambda x, cuts=cuts: pa.array([_packed(x[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())
+                steps = np.diff(grams.keys, prepend=np.uint64(0))
+                steps[[a for a in cuts[:-1] if a < len(steps)]] = grams.keys[[a for a in cuts[:-1] if a < len(steps)]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(parts)), pa.array([row["chunk"]] * parts), pa.array([row["target"]] * parts),
+                     pa.array(np.diff(cuts)), cut(steps), cut(grams.held), cut(grams.led)],
+                    names=["part", "chunk", "target", "n", "steps", "held", "led"])
     return run
 
 
-def _log_model(counts: np.ndarray, size: int) -> np.ndarray:
-    """Log-probabilities of each word after each other one."""
-    pairs = counts.reshape(size, size).astype(np.float64)
-    single = (pairs.sum(axis=0) + 1) / (pairs.sum() + size)
-    pairs /= np.maximum(pairs.sum(axis=1, keepdims=True), 1)
-    pairs *= BIGRAM_WEIGHT
-    pairs += (1 - BIGRAM_WEIGHT) * single
-    return np.log(pairs, out=pairs).astype(np.float32)
-
-
-def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             size: int = VOCABULARY) -> DataFrame:
+def _answered(table: pa.Table) -> pa.Table:
+    """Totals of one part of the hash range for each chunk of documents: first the background's, then the target's."""
+    rows = table.to_pylist()
+    keys = np.concatenate([np.cumsum(_unpacked(r["steps"], r["n"], np.uint64), dtype=np.uint64) for r in rows])
+    known, number = np.unique(keys, return_inverse=True)
+    target = np.repeat([r["target"] for r in rows], [r["n"] for r in rows])
+    total = np.stack([np.bincount(number[side], np.concatenate([_unpacked(r[c], r["n"], np.int64) for r in rows])[side], len(known))
+                      for c in ("held", "led") for side in (~target, target)]).astype(np.int64)
+    words = total[:2, (known & np.uint64(1)).astype(bool)]
+    sums = [int((words.sum(axis=0) > 0).sum()), *words.sum(axis=1).tolist()]
+    ends, out = np.cumsum([r["n"] for r in rows]), []
+    for r, end in zip(rows, ends.tolist(), strict=True):
+        if not r["target"]:
+            own = total[:, number[end - r["n"] : end]]
+            out.append((r["chunk"], r["part"], r["n"], _packed(own.ravel()), *sums))
+    kinds = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3
+    names = ["chunk", "part", "n", "totals", "n_words", "background", "target"]
+    return pa.table([pa.array([x[i] for x in out], kind) for i, kind in enumerate(kinds)], names=names)
+
+
+def _scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """Number of words and score of each text of a chunk."""
+    (row,) = texts.select(_STORED).to_pylist()
+    grams, answers = _Grams(*(row[c] for c in _STORED)), sorted(answers.to_pylist(), key=lambda r: r["part"])
+    total = np.zeros((4, len(grams.keys)))
+    total[:, grams.order] = np.concatenate([_unpacked(r["totals"], 4 * r["n"], np.int64).reshape(4, -1) for r in answers], axis=1)
+    n_words, *read = (sum(r[c] for r in answers) for c in ("n_words", "background", "target"))
+    loss = np.zeros(len(grams.word))
+    for side, sign in ((0, 1), (1, -1)):
+        single = (total[side, grams.word] + 1) / (read[side] + n_words)
+        pair = total[side, row["n_known"] :] / np.maximum(total[2 + side, grams.before], 1)
+        loss += sign * np.log(BIGRAM_WEIGHT * pair + (1 - BIGRAM_WEIGHT) * single)
+    ids = texts.column("ids").combine_chunks().flatten()
+    text = np.cumsum(grams.read == 0)[grams.at] - 1
+    n = np.bincount(text, minlength=len(ids))
+    score = np.bincount(text, loss[grams.pair], len(ids)) / np.maximum(n, 1)
+    return pa.table([ids, pa.array(n), pa.array(score)], names=["id", "n_words", "score"])
+
+
+def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score each whole text of ``docs`` against the texts of ``target``; all of ``docs`` are the background.
 
-    Returns ``id_col``, ``n_words`` and ``score`` for every row. Null, empty and blank texts have no words and score 0.
-    With an empty target its model knows nothing and gives every word alike. Other columns are ignored.
+    Returns ``id_col``, ``n_words`` and ``score`` for every row. A to Z count as a to z. Null, empty and blank texts have
+    no words and score 0. With an empty target its model knows nothing and gives every word alike. Other columns are
+    ignored. The numbered texts are stored in the session's shared checkpoint folder.
     """
-    spark = docs.sparkSession
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    words = spark.sparkContext.broadcast(vocabulary(docs, size))
-    model = lambda texts: _log_model(summed(texts.select("text").mapInArrow(_counted(words, size), SCHEMA), size * size), size)
-    losses = model(docs)
-    losses -= model(target.select(F.col(text_col).alias("text")))
-    shared = spark.sparkContext.broadcast(losses.ravel())
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, score = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
-            for row, h in batch_words(batch.column("text"), lower=True):
-                if len(h):
-                    n[row], score[row] = len(h), shared.value[_bigrams(words.value, h, size)].mean(dtype=np.float64)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n), pa.array(score)], names=["id", "n_words", "score"])
-
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(scored, f"id {kind}, n_words long, score double").withColumnRenamed("id", id_col)
+    spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
+    path = f"{checkpoint_dir(spark)}/lmscore-{uuid4().hex}"
+    texts = lambda df, name: df.select(name.cast(kind).alias("id"), F.col(text_col).alias("text")).mapInArrow(
+        _chunked, f"chunk long, ids array<{kind}>, n_known long, known binary, n_read long, read binary")
+    (texts(docs, F.col(id_col)).withColumn("target", F.lit(False))
+     .union(texts(target, F.lit(None)).withColumn("target", F.lit(True))).write.parquet(path))
+    stored = spark.read.parquet(path)
+    parts = -(-(stored.agg(F.sum("n_read")).first()[0] or 1) // PART)
+    answers = (stored.mapInArrow(_sent(parts), "part long, chunk long, target boolean, n long, steps binary, held binary, led binary")
+               .groupBy("part").applyInArrow(_answered, "chunk long, part long, n long, totals binary, n_words long, background long, target long"))
+    return (stored.filter("not target").groupBy("chunk").cogroup(answers.groupBy("chunk"))
+            .applyInArrow(_scored, f"id {kind}, n_words long, score double").withColumnRenamed("id", id_col))
 
 
 def document_lm_scores(spark: SparkSession, root: str) -> DataFrame:
