@@ -134,6 +134,21 @@ def _located(words: int):
     return run
 
 
+def likely_windows(docs: DataFrame, words: int) -> DataFrame:
+    """Hash, document and position of every window that two documents may share, of ``docs`` with ``id`` and ``text``.
+
+    All that are shared are among them; others are few.
+    """
+    twice = (docs.mapInArrow(_anchor_rows(words), "anchor long, id long").groupBy("anchor")
+             .agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high"))
+    table = np.zeros(1 << (TABLE_BITS - 3), dtype=np.uint8)
+    for (raw,) in twice.select("anchor").mapInArrow(_noted, "bits binary").toLocalIterator():
+        bit = np.frombuffer(raw, np.int32)
+        np.bitwise_or.at(table, bit >> 3, (1 << (bit & 7)).astype(np.uint8))
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+    return docs.mapInArrow(_window_rows(words, shared), "window long, id long, place int")
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS) -> DataFrame:
     """Each text without the words that lie in a window which also starts in a document with a smaller id.
 
@@ -142,18 +157,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     words. Rows that repeat an id do not make each other repeated. Rows without an id are left out, and other columns
     are ignored.
     """
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(docs.sparkSession)
     docs = (docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
             .filter("id is not null"))
-    twice = (docs.mapInArrow(_anchor_rows(words), "anchor long, id long").groupBy("anchor")
-             .agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high"))
-    table = np.zeros(1 << (TABLE_BITS - 3), dtype=np.uint8)
-    for (raw,) in twice.select("anchor").mapInArrow(_noted, "bits binary").toLocalIterator():
-        bit = np.frombuffer(raw, np.int32)
-        np.bitwise_or.at(table, bit >> 3, (1 << (bit & 7)).astype(np.uint8))
-    shared = spark.sparkContext.broadcast(table)
-    windows = docs.mapInArrow(_window_rows(words, shared), "window long, id long, place int")
+    windows = likely_windows(docs, words)
     first = F.first("id").over(Window.partitionBy("window").orderBy("id"))
     repeated = (windows.withColumn("first", first).filter("first < id")
                 .groupBy("id").agg(F.collect_list("place").alias("places"), F.collect_list("first").alias("firsts")))
