@@ -146,7 +146,7 @@ def source_divergence(docs: DataFrame, least_docs: int = 30, top: int = 50, text
 
     path = F.sort_array(F.collect_list(F.struct("place", "rate", "none")))
     rows = (rates.groupBy("lang", "term").agg(path.alias("path")).groupBy("lang", "path").agg(F.count(F.lit(1)).alias("terms"))
-            .repartitionByRange("lang", "path").sortWithinPartitions("lang", "path"))
+            .repartition("lang", F.slice("path", 1, 3)).sortWithinPartitions("lang", "path"))
     both = (rows.mapInArrow(_tree, "lang string, a int, b int, value long")
             .select("lang", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"), "value")
             .select("lang", "pair.a", "pair.b", "value"))
