@@ -29,6 +29,8 @@ FEATURES = ("word_length", "symbols", "same_lines", "same_words")
 USUAL = (0.05, 0.05, 0.1, 0.1)
 #: Sources with fewer documents of a language are judged together.
 LEAST_DOCS = 50
+#: Tables of up to so many groups, about 30 MB, go to every task whole; larger ones are joined by shuffles.
+FEW_GROUPS = 100_000
 _PAIRS = tuple(combinations_with_replacement(range(len(FEATURES)), 2))
 
 
@@ -96,6 +98,12 @@ def _widened(share: float) -> float:
     return share / chi2_share(chi2_limit(share, d), d + 2)
 
 
+def _for_joins(groups: DataFrame) -> DataFrame:
+    """The stored table of groups, marked for broadcast if it is small: a group may hold a large share of all rows."""
+    groups = groups.checkpoint()
+    return F.broadcast(groups) if groups.count() <= FEW_GROUPS else groups
+
+
 def _distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
     """``rows`` with ``distance``, the squared Mahalanobis distance from their group's estimate."""
     turned = [sum((F.element_at("turn", _PAIRS.index((j, i)) + 1) * (F.col(FEATURES[j]) - F.element_at("mean", j + 1))
@@ -121,7 +129,7 @@ def _estimate(sums: DataFrame, widened: float) -> DataFrame:
             out = out.withColumn(f"w{i}{j}", rest / F.col(f"l{i}{i}"))
     volume = sum((F.log(f"l{i}{i}") for i in range(d)), F.lit(0.0))
     return out.select("lang", "pool", F.array(*(f"m{i}" for i in range(d))).alias("mean"),
-                      F.array(*(f"w{j}{i}" for i, j in _PAIRS)).alias("turn"), volume.alias("volume"))
+                      F.array(*(f"w{j}{i}" for i, j in _PAIRS)).alias("turn"), volume.alias("volume"), "former")
 
 
 def _sums() -> list[Column]:
@@ -145,23 +153,22 @@ def _start(rows: DataFrame) -> DataFrame:
 def robust_estimates(rows: DataFrame, max_steps: int = 30) -> DataFrame:
     """Minimum-covariance-determinant estimates of ``FEATURES`` for each ``lang`` and ``pool`` of ``rows``.
 
-    Steps end when no group's covariance shrinks any more, at the latest after ``max_steps``. A last step takes in all vectors
+    Steps end when no group's covariance shrinks by a thousandth any more, at the latest after ``max_steps``. A last step takes in all vectors
     that fit the estimate, which makes it more exact. Equal input gives equal estimates.
     """
     binned = F.floor(F.log2(F.col("distance") + 1e-6) * 16)
-    estimate = _start(rows).checkpoint()
+    estimate = _for_joins(_start(rows))
     for _ in range(max_steps):
         bins = _distance(rows, estimate).groupBy("lang", "pool", "volume", binned.alias("bin")).agg(*_sums())
         group = Window.partitionBy("lang", "pool")
         closest = (bins.withColumns({"before": F.sum("n").over(group.orderBy("bin")) - F.col("n"), "all": F.sum("n").over(group)})
                    .filter("2 * before < all").groupBy("lang", "pool").agg(
                        F.max("volume").alias("former"), *(F.sum(c).alias(c) for c in bins.columns[4:])))
-        after = _estimate(closest, _widened(0.5)).join(closest.select("lang", "pool", "former"), ["lang", "pool"]).checkpoint()
-        estimate = after.drop("former")
-        if not after.filter("volume < former - 1e-6").limit(1).count():
+        estimate = _for_joins(_estimate(closest, _widened(0.5)))
+        if not estimate.filter("volume < former - 1e-3").limit(1).count():
             break
     fits = _distance(rows, estimate).filter(F.col("distance") <= chi2_limit(0.975, len(FEATURES)))
-    return _estimate(fits.groupBy("lang", "pool").agg(*_sums()), _widened(0.975))
+    return _for_joins(_estimate(fits.groupBy("lang", "pool").agg(F.max("volume").alias("former"), *_sums()), _widened(0.975)))
 
 
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
@@ -187,6 +194,7 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # groups get keys without nulls, so that they join
     key = {"lang": F.to_json(F.struct("lang")), "pool": F.when(F.col("docs") >= LEAST_DOCS, F.to_json(F.struct("source"))).otherwise("")}
     named = sizes.select(F.col("lang").alias("l"), F.col("source").alias("s"), *(c.alias(n) for n, c in key.items()))
+    named = _for_joins(named)
     same = F.col("stats.lang").eqNullSafe(F.col("l")) & F.col("stats.source").eqNullSafe(F.col("s"))
     rows = (stats.alias("stats").filter("not base_failed").join(named, same)
             .select("stats.id", *stats.columns[3:], named.lang, named.pool, *(c.alias(f) for f, c in zip(FEATURES, features, strict=True)))
