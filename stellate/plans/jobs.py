@@ -45,8 +45,9 @@ def fold_next_extract(spark: SparkSession, root: str, source: str, store: str) -
     read; a log row naming the extract and folder is appended only after the
     write completes, so a stopped run resumes with the same extract and a
     folded extract is never folded twice. Beside each history go the raw rows
-    without a key (``quarantine``) and the keys that the extract holds different
-    rows for (``conflicts``), in folders of the same name; see ``folded_beside``.
+    without a key (``quarantine``), the keys that the extract holds different
+    rows for (``conflicts``) and one row on how many keys were new, changed or
+    left as they were (``changes``), in folders of the same name; see ``folded_beside``.
     """
     name, key, rule, tracked, columns, prepare = SNAPSHOTS[source]
     raw = read_source(spark, root, source)
@@ -71,12 +72,27 @@ def fold_next_extract(spark: SparkSession, root: str, source: str, store: str) -
     whole.filter(F.col(key).isNull()).write.parquet(f"{store}/{name}/quarantine/{version}")
     (whole.filter(F.col(key).isNotNull()).distinct().groupBy(key, "extracted_at").agg(F.count(F.lit(1)).alias("rows"))
      .filter("rows > 1").write.parquet(f"{store}/{name}/conflicts/{version}"))
+    _change_summary(spark, source, t, extract.select(key), history, spark.read.parquet(path)).write.parquet(
+        f"{store}/{name}/changes/{version}")
     append_log(spark, log_path, str(t), path)
     return {"history": name, "source": source, "extracted_at": t, "path": path}
 
 
+def _change_summary(spark: SparkSession, source: str, t, keys: DataFrame, before: DataFrame | None, after: DataFrame) -> DataFrame:
+    """What a fold did, from the versions before and after it: a key has one open version, and a change adds another."""
+    def versions(history: DataFrame | None) -> tuple[int, int]:
+        return tuple(history.agg(F.count(F.lit(1)), F.count_if(F.col("valid_to").isNull())).first()) if history is not None else (0, 0)
+
+    (all_before, open_before), (all_after, open_after) = versions(before), versions(after)
+    held, new = keys.dropna().distinct().count(), open_after - open_before
+    changed = all_after - all_before - new
+    return spark.createDataFrame([(source, t, held, new, changed, held - new - changed)],
+                                 "source string, extracted_at timestamp_ntz, keys long, new_keys long, changed_keys long, "
+                                 "ignored_keys long").coalesce(1)
+
+
 def folded_beside(spark: SparkSession, store: str, history: str, kind: str) -> DataFrame | None:
-    """The ``quarantine`` or ``conflicts`` rows of every folded extract, or None before the first.
+    """The ``quarantine``, ``conflicts`` or ``changes`` rows of every folded extract, or None before the first.
 
     The history's log decides which folders count, so a fold that was stopped and done again adds no rows.
     """
