@@ -216,3 +216,21 @@ select *, reported_stock - units_sold as expected_stock,
             else (reported_stock - units_sold) / (units_sold / date_diff('day', cast(reported_at as date), date '2025-01-01'))
        end::double as days_left
 from s"""
+
+_SALES_DAYS = "select distinct * from orders_data where OrderDate is not null"
+PRICE_CHANGE_IMPACT_SQL = f"""
+with c as ({PRODUCT_PRICE_CHANGES_SQL}),
+s as (
+  select c.ProductID, c.changed_at,
+         coalesce(sum(o.Quantity) filter (where o.OrderDate < c.changed_at::date), 0) as ub,
+         coalesce(sum(o.Quantity) filter (where o.OrderDate >= c.changed_at::date), 0) as ua,
+         coalesce(sum(o.TotalAmount) filter (where o.OrderDate < c.changed_at::date), 0) as rb,
+         coalesce(sum(o.TotalAmount) filter (where o.OrderDate >= c.changed_at::date), 0) as ra
+  from c left join ({_SALES_DAYS}) o on o.ProductID = c.ProductID
+    and o.OrderDate >= c.changed_at::date - 90 and o.OrderDate < c.changed_at::date + 90
+  group by all)
+select c.ProductID, c.changed_at, c.old_price, c.new_price, s.ub as units_before, s.ua as units_after,
+       s.rb as revenue_before, s.ra as revenue_after,
+       case when c.old_price <> 0 and s.ub <> 0 then
+         cast((s.ua - s.ub) as double) / s.ub / (cast(c.new_price - c.old_price as double) / cast(c.old_price as double)) end as elasticity
+from c join s using (ProductID, changed_at)"""

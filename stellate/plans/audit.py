@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.history import flag_check_changes, flag_timestamp_changes
+from ..operators.running import totals_as_of
 from ..sources.raw import read_source
 from ..sources.schemas import RAW_SCHEMAS
 from . import erp, retail
@@ -121,7 +122,11 @@ def erp_stale_resends(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
-    history = retail.retail_product_history(spark, root)
+    return build_price_changes(retail.retail_product_history(spark, root))
+
+
+def build_price_changes(history: DataFrame) -> DataFrame:
+    """Versions of a product whose price differs from that of the version before."""
     w = Window.partitionBy("ProductID").orderBy("valid_from")
     pairs = history.select("ProductID", F.col("valid_from").alias("changed_at"),
                            F.lag("UnitPrice").over(w).alias("old_price"), F.col("UnitPrice").alias("new_price"),
@@ -132,6 +137,37 @@ def product_price_changes(spark: SparkSession, root: str) -> DataFrame:
     return changed.select("ProductID", "changed_at", "old_price", "new_price", pct.alias("pct_change"))
 
 
+def build_price_change_impact(changes: DataFrame, orders: DataFrame, days: int = 90) -> DataFrame:
+    """Sales of a product in the ``days`` before and after each of its price changes.
+
+    Sales are added up by product and day, and the running totals are read at the three ends of the two periods. Periods of one
+    product may overlap, and each sale is still read once. Identical order rows count once.
+    """
+    change = F.to_date("changed_at")
+    ends = {"start": F.date_sub(change, days + 1), "middle": F.date_sub(change, 1), "end": F.date_add(change, days - 1)}
+    asked = changes.select("ProductID", F.explode(F.array(*ends.values())).alias("day"))
+    by_day = (orders.select(*retail.ORDER_COLUMNS).distinct().groupBy("ProductID", F.col("OrderDate").alias("day"))
+              .agg(F.sum("Quantity").alias("units"), F.sum("TotalAmount").cast("decimal(28,2)").alias("revenue")))
+    totals = totals_as_of(by_day, asked, ["ProductID"], "day", ["units", "revenue"])
+    out = changes.withColumns(ends)
+    for end in ends:
+        at = totals.select(F.col("ProductID").alias("_p"), F.col("day").alias("_d"), *(F.col(c).alias(f"{c}_{end}") for c in ("units", "revenue")))
+        out = out.join(at, (F.col("ProductID") == F.col("_p")) & (F.col(end) == F.col("_d")), "left").drop("_p", "_d")
+    out = out.fillna(0, [f"{c}_{end}" for c in ("units", "revenue") for end in ends])
+    price = (F.col("new_price") - F.col("old_price")).cast("double") / F.col("old_price").cast("double")
+    units = (F.col("units_after") - F.col("units_before")) / F.col("units_before")
+    revenue = {f"revenue_{x}": (F.col(f"revenue_{b}") - F.col(f"revenue_{a}")).cast("decimal(28,2)")
+               for x, a, b in (("before", "start", "middle"), ("after", "middle", "end"))}
+    return (out.withColumns({"units_before": F.col("units_middle") - F.col("units_start"),
+                             "units_after": F.col("units_end") - F.col("units_middle"), **revenue})
+            .select("ProductID", "changed_at", "old_price", "new_price", "units_before", "units_after", *revenue,
+                    F.when((F.col("old_price") != 0) & (F.col("units_before") != 0), units / price).alias("elasticity")))
+
+
+def price_change_impact(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
+    return build_price_change_impact(product_price_changes(spark, root), read_source(spark, root, "orders_data"), days)
+
+
 # child table, reference column, parent table, parent key
 RELATIONS = (
     ("orders_data", "ProductID", "products_data", "ProductID"),

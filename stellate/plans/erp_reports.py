@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import month_start
 from ..operators.history import current_versions
 from ..operators.joins import point_in_time_join
+from ..sources.raw import read_source
 from . import erp
 
 
@@ -115,3 +116,42 @@ def erp_customer_address_changes(spark: SparkSession, root: str) -> DataFrame:
         F.max(F.when(F.col("valid_to").isNull(), F.col("AddressID"))).alias("current_address_id"),
         F.count_if("_changed").alias("changes"))
     return out.filter(F.col("distinct_addresses") >= 2)
+
+
+# --- order documents -----------------------------------------------------------------------------
+
+DOCUMENT_FIELDS = ("SalesOrderID", "SalesOrderNumber", "OrderDate", "CustomerID", "SubTotal", "TaxAmt", "Freight", "TotalDue")
+ADDRESS_FIELDS = ("AddressLine", "City", "StateProvinceID", "PostalCode")
+LINE_FIELDS = ("SalesOrderDetailID", "ProductID", "ProductName", "OrderQuantity", "UnitPrice", "UnitPriceDiscount", "TotalPrice")
+
+
+def build_order_documents(headers: DataFrame, lines: DataFrame, addresses: DataFrame, products: DataFrame) -> DataFrame:
+    """One nested row per order: its header, both addresses as they were on the order date, and all lines by their ids.
+
+    ``headers``, ``lines`` and ``addresses`` are histories, ``products`` the raw extracts: a product has the name that its latest
+    extract gives it, with or without a model. An address that did not exist yet is null, and an order without lines has an
+    empty list. Lines of one order meet in one row, as an invoice needs them.
+    """
+    names = products.filter(F.col("ProductID").isNotNull()).groupBy(F.col("ProductID").alias("_p")).agg(
+        F.max_by("Name", F.struct("extracted_at", "Name")).alias("ProductName"))
+    named = current_versions(lines).join(names, F.col("ProductID") == F.col("_p"), "left")
+    listed = named.groupBy(F.col("SalesOrderID").alias("_order")).agg(
+        F.sort_array(F.collect_list(F.struct(*LINE_FIELDS))).alias("lines"))
+    out = current_versions(headers).select(*DOCUMENT_FIELDS, "BillToAddressID", "ShipToAddressID")
+    for name, address in (("bill_to", "BillToAddressID"), ("ship_to", "ShipToAddressID")):
+        found = point_in_time_join(out, addresses, address, "AddressID", F.col("OrderDate").cast("timestamp_ntz"), ADDRESS_FIELDS)
+        fields = F.struct(*(F.col(f"_h_{c}").alias(c) for c in ADDRESS_FIELDS))
+        out = found.withColumn(name, F.when(F.col("_h_valid_from").isNotNull(), fields)).select(*out.columns, name)
+    out = out.join(listed, F.col("SalesOrderID") == F.col("_order"), "left")
+    none = F.array().cast(listed.schema["lines"].dataType)
+    return out.select(*DOCUMENT_FIELDS, "bill_to", "ship_to", F.coalesce("lines", none).alias("lines"))
+
+
+def erp_order_documents(spark: SparkSession, root: str) -> DataFrame:
+    return build_order_documents(erp.erp_order_header_history(spark, root), erp.erp_order_line_history(spark, root),
+                                 erp.erp_address_history(spark, root), read_source(spark, root, "product"))
+
+
+def export_order_documents(documents: DataFrame, path: str) -> None:
+    """Write one JSON object per order, nulls included, so that every document has all of its fields."""
+    documents.write.option("ignoreNullFields", "false").json(path)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import SENTIMENT_LABELS
 from ..sources.raw import read_source
+from ..sources.sinks import new_run_id
 from .analytics import customer_rfm
 from ..operators.keys import gap_free_key
 from ..session import checkpoint_dir
@@ -42,16 +43,32 @@ def _text_features(text_col: str, num_features: int = 1 << 18) -> list:
             IDF(inputCol="_tf", outputCol="features", minDocFreq=2)]
 
 
+FIGURES = "seed long, holdout_metric double, baseline_metric double"
+
+
 @dataclass
 class TrainedModel:
+    """A fitted pipeline with its quality on rows held out from training, and that of the plainest guess."""
+
     model: PipelineModel
     seed: int
     holdout_metric: float
     baseline_metric: float
 
     def save(self, path: str) -> None:
-        """Store the fitted pipeline under a folder named for the seed it was trained with."""
-        self.model.write().save(f"{path}/seed={self.seed}")
+        """Store the pipeline and then, as the sign that it is whole, its seed and figures."""
+        self.model.write().save(f"{path}/model")
+        spark = SparkSession.active()
+        spark.createDataFrame([(self.seed, self.holdout_metric, self.baseline_metric)], FIGURES).coalesce(1).write.parquet(f"{path}/figures")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TrainedModel:
+        figures = spark.read.schema(FIGURES).parquet(f"{path}/figures").first()
+        return cls(PipelineModel.load(f"{path}/model"), *figures)
+
+
+def _model_folder(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark)}/models/{name}/{new_run_id()}"
 
 
 # --- sentiment of posts --------------------------------------------------------------------------
@@ -80,9 +97,13 @@ def train_sentiment_classifier(posts: DataFrame, seed: int = DEFAULT_SEED) -> tu
     return TrainedModel(model, seed, acc, baseline), unlabelled
 
 
-def post_sentiment_classifier(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Predicted sentiment and confidence for every post identity that has no usable label."""
+def post_sentiment_classifier(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, store: str | None = None) -> DataFrame:
+    """Predicted sentiment and confidence for every post identity that has no usable label.
+
+    The model and its figures are stored at ``store``, by default a new folder of the shared checkpoint folder.
+    """
     trained, unlabelled = train_sentiment_classifier(read_source(spark, root, "social_media"), seed)
+    trained.save(store or _model_folder(spark, "post_sentiment"))
     scored = trained.model.transform(unlabelled)
     names = F.array(*[F.lit(x) for x in SENTIMENT_LABELS])
     return scored.select("social_id", F.element_at(names, F.col("prediction").cast("int") + 1).alias(
@@ -114,10 +135,14 @@ def train_rating_predictor(reviews: DataFrame, seed: int = DEFAULT_SEED) -> Trai
     return TrainedModel(model, seed, mae, base)
 
 
-def review_rating_predictor(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Predicted rating in [1, 5] for every review that has text but no rating."""
+def review_rating_predictor(spark: SparkSession, root: str, seed: int = DEFAULT_SEED, store: str | None = None) -> DataFrame:
+    """Predicted rating in [1, 5] for every review that has text but no rating.
+
+    The model and its figures are stored at ``store``, by default a new folder of the shared checkpoint folder.
+    """
     reviews = read_source(spark, root, "reviews")
     trained = train_rating_predictor(reviews, seed)
+    trained.save(store or _model_folder(spark, "review_rating"))
     todo = _review_rows(reviews).filter(F.col("rating").isNull())
     scored = trained.model.transform(todo)
     return scored.select("product_id", "customer_id", "timestamp",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions import month_start, normalize_email, strip_whitespace
 from ..operators.graph import connected_components, pagerank
+from ..operators.running import totals_as_of
 from ..operators.sessions import sessionize
 from ..sources.raw import read_source
 
@@ -170,3 +171,30 @@ def customer_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("CustomerID"), F.col("label").alias("cluster_id"),
                                               "cluster_size")
+
+
+def build_sales_web_activity(orders: DataFrame, weblogs: DataFrame) -> DataFrame:
+    """Every order line with its customer's visits to the page of its product, up to the order day.
+
+    Clicks are first counted by customer, product and day. These counts are added up along the days and
+    read at the order days, so no line ever meets its single clicks, and a shared login or a product
+    that everybody buys has no more rows than days. Identical clicks count once.
+    """
+    page = F.regexp_replace(F.lower(F.regexp_extract("page", r"(?s)^[^?]*", 0)), r"/\z", "")
+    product = F.regexp_extract(page, r"^/product/(-?[0-9]+)\z", 1).try_cast("bigint")
+    visits = (weblogs.withColumns({"ProductID": product, "day": F.to_date("event_ts")})
+              .filter((F.concat(F.lit("/product/"), F.col("ProductID").cast("string")) == page) & F.col("user_id").isNotNull())
+              .repartition("user_id", "ProductID", "day").distinct())
+    by_time = (visits.groupBy("user_id", "ProductID", "day", "event_ts")
+               .agg(F.count(F.lit(1)).alias("activities"), F.min(normalized_action()).alias("action")))
+    by_day = (by_time.groupBy(F.col("user_id").alias("CustomerID"), "ProductID", F.col("day").alias("OrderDate"))
+              .agg(F.sum("activities").alias("activities"), F.max(F.struct("event_ts", "action")).alias("last")))
+    key = ["CustomerID", "ProductID", "OrderDate"]
+    seen = totals_as_of(by_day, orders, key[:2], "OrderDate", ["activities"], ["last"])
+    return orders.select("OrderID", *key).join(seen, key, "left").select(
+        "OrderID", "OrderDate", "CustomerID", "ProductID", F.coalesce("activities", F.lit(0)).alias("activities"),
+        F.col("last.event_ts").alias("last_activity_ts"), F.col("last.action").alias("last_action"))
+
+
+def sales_web_activity(spark: SparkSession, root: str) -> DataFrame:
+    return build_sales_web_activity(read_source(spark, root, "orders_data"), read_source(spark, root, "weblogs"))

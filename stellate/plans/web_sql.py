@@ -62,3 +62,34 @@ with b as (select 'weblogs' as source, {_BUCKET.format(a='ingested_at', h='event
            select 'social_media', {_BUCKET.format(a='loaded_at', h='timestamp')} from social_media)
 select source, bucket, rows, rows / sum(rows) over (partition by source) as share
 from (select source, bucket, count(*) as rows from b group by source, bucket)"""
+
+SALES_WEB_ACTIVITY_SQL = r"""
+with clicks as (
+  select distinct *, regexp_replace(regexp_replace(lower(page), '\?.*$', '', 's'), '/$', '') as p from weblogs
+)
+select o.OrderID, o.OrderDate, o.CustomerID, o.ProductID, coalesce(v.activities, 0) as activities,
+       v.last_activity_ts, v.last_action
+from orders_data o
+left join (
+  select d.*, a.last_action from (
+    select k.CustomerID, k.ProductID, k.OrderDate, count(*) as activities, max(c.event_ts) as last_activity_ts
+    from (select distinct CustomerID, ProductID, OrderDate from orders_data) k
+    join clicks c on c.user_id = k.CustomerID and c.p = '/product/' || k.ProductID and c.event_ts::date <= k.OrderDate
+    group by all) d
+  left join (
+    select user_id, p, event_ts, min(lower(trim(action, E' \t\n\r\f' || chr(11)))) as last_action from clicks group by all) a
+  on a.user_id = d.CustomerID and a.p = '/product/' || d.ProductID and a.event_ts = d.last_activity_ts
+) v on v.CustomerID = o.CustomerID and v.ProductID = o.ProductID and v.OrderDate = o.OrderDate
+"""
+
+ABANDONED_CARTS_SQL = r"""
+with events as (
+  select distinct user_id, event_ts, page, lower(trim(action, E' \t\n\r\f' || chr(11))) as action from weblogs where user_id is not null
+)
+select c.user_id, c.event_ts as cart_at, min(c.page) as page
+from events c
+where c.action = 'add_to_cart' and not exists (
+  select 1 from events x where x.user_id = c.user_id and x.event_ts <= c.event_ts + interval 1 hour
+  and (x.action = 'purchase' and x.event_ts >= c.event_ts or x.action = 'add_to_cart' and x.event_ts > c.event_ts))
+group by c.user_id, c.event_ts
+"""

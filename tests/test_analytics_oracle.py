@@ -29,6 +29,7 @@ CASES = [
     (erp_reports.erp_order_status_transitions, q.ERP_ORDER_STATUS_TRANSITIONS_SQL),
     (erp_reports.erp_customer_address_changes, q.ERP_CUSTOMER_ADDRESS_CHANGES_SQL),
     (audit.product_price_changes, q.PRODUCT_PRICE_CHANGES_SQL),
+    (audit.price_change_impact, q.PRICE_CHANGE_IMPACT_SQL),
     (audit.orphan_references, q.ORPHAN_REFERENCES_SQL),
 ]
 

@@ -34,11 +34,13 @@ def test_forecast_matches_least_squares_with_zero_weeks(spark):
     f = ml.product_demand_forecast(spark, root).filter("horizon = 1").orderBy(F.desc("forecast_units")).first()
     orders = read_source(spark, root, "orders_data").filter("OrderDate is not null and ProductID is not null") \
         .distinct().filter(F.col("ProductID") == f.ProductID)
-    last = read_source(spark, root, "orders_data").filter("OrderDate is not null and ProductID is not null") \
-        .agg(F.max(F.date_trunc("week", "OrderDate").cast("date"))).first()[0]
+    week = F.date_trunc("week", "OrderDate").cast("date")
+    first, last = read_source(spark, root, "orders_data").filter("OrderDate is not null and ProductID is not null") \
+        .agg(F.min(week), F.max(week)).first()
     weeks = {r[0]: r[1] for r in orders.groupBy(F.date_trunc("week", "OrderDate").cast("date"))
              .agg(F.sum("Quantity")).collect()}
     import datetime as dt
-    y = np.array([float(weeks.get(last - dt.timedelta(days=7 * (51 - i)), 0)) for i in range(52)])
-    slope, intercept = np.polyfit(np.arange(52.0), y, 1)
-    assert abs(max(0.0, intercept + slope * 52) - f.forecast_units) < 1e-6
+    n = (last - first).days // 7 + 1
+    y = np.array([float(weeks.get(first + dt.timedelta(days=7 * i), 0)) for i in range(n)])
+    slope, intercept = np.polyfit(np.arange(float(n)), y, 1)
+    assert abs(max(0.0, intercept + slope * n) - f.forecast_units) < 1e-6

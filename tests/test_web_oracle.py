@@ -14,6 +14,7 @@ CASES = [
     (web.web_funnel_daily, web_sql.WEB_FUNNEL_DAILY_SQL),
     (web.daily_active_users, web_sql.DAILY_ACTIVE_USERS_SQL),
     (web.late_arrival_report, web_sql.LATE_ARRIVAL_REPORT_SQL),
+    (web.sales_web_activity, web_sql.SALES_WEB_ACTIVITY_SQL),
 ]
 
 
