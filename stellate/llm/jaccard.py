@@ -10,6 +10,10 @@ in one global order, rare ones first. Two similar sets then share at least c shi
 The boundary between them is the set size at which the estimated cost, pairs written against lists scanned, is least.
 Every candidate is then verified on the whole sets. Links are followed to components, so a large group of copies is
 tied together by a few of its members instead of being expanded into all its pairs.
+
+A large group of edited copies has members that link with none of these. They would still meet all others, as they share most
+shingles. So the sets around a common list head are told apart by their differences from it: two sets that do not both link with
+the head can only link if they differ from it in the same shingles, and copies seldom share their edits.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import component_labels
@@ -32,6 +36,10 @@ PERCENT = 75
 COUNTER_BITS = 22
 #: Cost of scanning one posting, with the candidates it brings, against writing one pair of a light set.
 SCAN_COST = 4.0
+#: Sets that meet one list head from which they are compared by their differences from it.
+FAMILY = 100
+#: Shingles of all such heads together that every task may hold, 16 MB; more are joined by shuffles.
+FEW_SHINGLES = 2_000_000
 
 
 def _needed(size, percent: int):
@@ -161,20 +169,79 @@ def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array([np.packbits(bits).tobytes()])], names=["bits"])
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Of the candidate pairs ``(a, b)`` of document ids, those whose whole sets are similar enough."""
-    spark, pairs = docs.sparkSession, pairs.distinct().checkpoint()
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+def _sets_of(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``(id, shingles)`` of the documents ``ids``, and of a few others."""
     wanted = np.zeros(1 << 22, dtype=bool)
     for (raw,) in ids.coalesce(4).mapInArrow(_slots, "bits binary").toLocalIterator():
         wanted |= np.unpackbits(np.frombuffer(raw, np.uint8)).astype(bool)
-    sets = docs.mapInArrow(_whole_sets(words, spark.sparkContext.broadcast(wanted)), "id long, shingles array<long>")
+    return docs.mapInArrow(_whole_sets(words, docs.sparkSession.sparkContext.broadcast(wanted)), "id long, shingles array<long>")
+
+
+def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Of the candidate pairs ``(a, b)`` of document ids, those whose whole sets are similar enough."""
+    pairs = pairs.distinct().checkpoint()
+    sets = _sets_of(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")), words)
     left, right = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
     both = F.size(F.array_intersect("sa", "sb"))
     return (pairs.join(left, "a").join(right, "b")
             .filter(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b"))
 
 
+def _apart_at_most(n: Column, m: Column, percent: int) -> Column:
+    """Shingles that two linked sets of these sizes hold alone at most, both taken together."""
+    return n + m - 2 * F.ceil((n + m) * percent / (100 + percent))
+
+
+def _families(met: DataFrame) -> DataFrame:
+    """``(sig, pivot)``: of the heads that many sets meet, the one with most followers that a set meets, or is."""
+    followed = met.groupBy("head").agg(F.count(F.lit(1)).alias("followers")).filter(F.col("followers") >= FAMILY)
+    pairs = met.select("sig", "head").join(followed, "head").select("sig", "head", "followers")
+    return (pairs.union(followed.select("head", "head", "followers"))
+            .groupBy("sig").agg(F.max_by("head", F.struct("followers", "head")).alias("pivot")))
+
+
+def _edits(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """What sets ``(id, pivot)`` hold that their pivot does not, and then what they lack, for sets not too far from it.
+
+    Of the ``edits``, only those before place ``reach`` have to be compared with sets that do not link with the pivot.
+    """
+    pivots = members.filter("id = pivot").select(F.col("id").alias("pivot"))
+    sets = _sets_of(docs, members.select("id"), words)
+    whole = pivots.join(sets, F.col("pivot") == F.col("id")).select("pivot", F.col("shingles").alias("base")).checkpoint()
+    if (whole.agg(F.sum(F.size("base"))).first()[0] or 0) <= FEW_SHINGLES:
+        whole = F.broadcast(whole)
+    n, m = F.size("shingles"), F.size("base")
+    more = F.col("n") - F.col("m")
+    held = F.greatest(F.lit(1), F.ceil((F.col("apart") - 1 - more * (100 - percent) / (100 + percent)) / 2))
+    return (members.join(sets, "id").join(whole, "pivot")
+            .select("id", "pivot", n.alias("n"), m.alias("m"),
+                    F.concat(F.sort_array(F.array_except("shingles", "base")), F.sort_array(F.array_except("base", "shingles"))).alias("edits"))
+            .withColumns({"apart": F.size("edits"), "most": _apart_at_most(F.col("n"), F.col("m"), percent)}).filter("apart <= 2 * most")
+            .select("id", "pivot", "n", "apart", (F.col("apart") <= F.col("most")).alias("linked"), "edits",
+                    (F.col("apart") - held + 1).alias("reach")).checkpoint())
+
+
+def _mixed(lists: DataFrame) -> DataFrame:
+    """The lists ``(key, label)`` that hold several labels, with the ``main`` one of each list."""
+    largest = (lists.groupBy("key", "label").agg(F.count(F.lit(1)).alias("held"))
+               .groupBy("key").agg(F.max_by("label", F.struct("held", "label")).alias("main"), F.count(F.lit(1)).alias("groups"))
+               .filter("groups > 1").drop("groups"))
+    return lists.join(largest, "key").checkpoint()
+
+
+def _pairs_by_edits(edits: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b, met)`` of one family that may link though one of them does not link with the pivot."""
+    lists = _mixed(edits.join(groups, F.col("id") == F.col("node"), "left").select(
+        "id", "n", "apart", "linked", "reach", F.coalesce("label", "id").alias("label"), "pivot",
+        F.posexplode("edits").alias("place", "shingle")).filter("not linked or place < reach")
+        .withColumn("key", F.xxhash64("pivot", "shingle")))
+    shared = F.ceil((F.col("x.apart") + F.col("y.apart") - _apart_at_most(F.col("x.n"), F.col("y.n"), percent)) / 2)
+    early = (F.col("x.place") + shared <= F.col("x.apart")) & (F.col("y.place") + shared <= F.col("y.apart"))
+    return (lists.filter("label <> main").alias("x").join(lists.alias("y"), F.expr(
+                "x.key = y.key and x.label <> y.label and (y.label = y.main or x.id < y.id) and not (x.linked and y.linked)") & early)
+            .groupBy(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).agg(F.count(F.lit(1)).alias("met")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
                     percent: int = PERCENT) -> DataFrame:
     """Group documents linked by a Jaccard similarity of ``percent`` / 100 or more, directly or through others.
@@ -207,22 +274,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rep = sets.select("sig", "rep")
     heads = listed.groupBy("key").agg(F.array(F.min_by("sig", F.struct("place", "sig")),
                                               F.min_by("sig", F.xxhash64("sig"))).alias("heads"))
-    near = (listed.join(heads, "key").select("sig", "n", F.posexplode("heads").alias("turn", "head"))
-            .filter("head <> sig").groupBy("turn", "head", "sig")
-            .agg(F.count(F.lit(1)).alias("met"), F.max("n").alias("n")).filter("met * 12 >= n")
-            .groupBy("turn", "sig").agg(F.max_by("head", F.struct("met", "head")).alias("head")))
+    met = (listed.join(heads, "key").select("sig", "n", F.posexplode("heads").alias("turn", "head"))
+           .filter("head <> sig").groupBy("turn", "head", "sig")
+           .agg(F.count(F.lit(1)).alias("met"), F.max("n").alias("n")).filter("met * 12 >= n").checkpoint())
+    near = met.groupBy("turn", "sig").agg(F.max_by("head", F.struct("met", "head")).alias("head"))
     first = _verified(docs, _by_id(near, rep), words, percent).checkpoint()
+    pivots = rep.select(F.col("sig").alias("pivot"), F.col("rep").alias("base"))
+    family = (_families(met.filter("turn = 0")).join(rep, "sig").join(pivots, "pivot")
+              .select(F.col("rep").alias("id"), F.col("base").alias("pivot")).checkpoint())
+    # the head of a family may follow another head; as a pivot it is compared with its own family too
+    members = family.union(family.select("pivot", "pivot")).distinct()
+    edits = _edits(docs, members, words, percent)
+    first = first.union(edits.filter("linked and id <> pivot").select(F.least("id", "pivot"), F.greatest("id", "pivot"))).checkpoint()
     groups = component_labels(first)
 
-    # then all pairs of a list that are not tied yet: those outside its largest group against the whole list
-    member = (listed.join(rep, "sig").join(groups, F.col("rep") == F.col("node"), "left")
-              .select("key", "n", "place", "rep", F.coalesce("label", "rep").alias("label")))
-    largest = (member.groupBy("key", "label").agg(F.count(F.lit(1)).alias("held"))
-               .groupBy("key").agg(F.max_by("label", F.struct("held", "label")).alias("main"), F.count(F.lit(1)).alias("groups"))
-               .filter("groups > 1").drop("groups"))
-    mixed = member.join(largest, "key").checkpoint()
+    # then all pairs of a list that are not tied yet: those outside its largest group against the whole list. Sets of
+    # one family count as one group here, and meet by their edits
+    home = edits.join(family, ["id", "pivot"], "left_semi").select(F.col("id").alias("of"), F.col("pivot").alias("home"))
+    tied = listed.join(rep, "sig").join(groups, F.col("rep") == F.col("node"), "left").join(home, F.col("rep") == F.col("of"), "left")
+    group = F.coalesce("label", "rep")
+    mixed = _mixed(tied.select("key", "n", "place", "rep", group.alias("group"), F.when(
+        F.col("home").isNull(), F.xxhash64(group)).otherwise(F.xxhash64("home", F.lit("family"))).alias("label")))
     few, all_ = mixed.filter("label <> main").alias("x"), mixed.alias("y")
-    alike = F.expr(f"x.n * 100 >= y.n * {percent} and y.n * 100 >= x.n * {percent} and x.label <> y.label")
+    alike = F.expr(f"x.n * 100 >= y.n * {percent} and y.n * 100 >= x.n * {percent} and x.label <> y.label and x.group <> y.group")
     once = F.expr("y.label = y.main or x.rep < y.rep")
     # a linked pair shares `least` shingles or more. Of these, over `spare` lie within the first size - least + spare + 1
     # of both sets, or a pair of them within the first size - least + 2
@@ -233,7 +307,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     left = (few.join(all_, F.expr("x.key = y.key") & alike & once & early)
             .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b"), spare.alias("spare"))
             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("met"), F.min("spare").alias("spare"))
-            .filter("met > spare").select("a", "b", "met").checkpoint())
+            .filter("met > spare").select("a", "b", "met").union(_pairs_by_edits(edits, groups, percent)).checkpoint())
 
     # the likeliest partner of each document first; pairs that this ties need no comparison of their own
     likely = left.groupBy("b").agg(F.max_by("a", F.struct("met", "a")).alias("a")).select("a", "b").checkpoint()

@@ -57,6 +57,25 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
         assert got == groups(rows)
 
 
+def test_large_families_of_edited_copies_equal_all_pairs(spark, monkeypatch):
+    """Copies of invented templates, many of them edited too much to link with the first one, and some edited again."""
+    from stellate.llm import jaccard
+    monkeypatch.setattr(jaccard, "FAMILY", 30)
+    for seed in (3, 4):
+        rng, texts = random.Random(seed), []
+        for size in (70, 150):
+            base = [rng.choice("abcdefgh") + str(rng.randint(0, 99)) for _ in range(size)]
+            again = edited(rng, base, 0.05)
+            texts += [" ".join(edited(rng, base, rng.choice((0.01, 0.03, 0.05, 0.06)))) for _ in range(150)]
+            texts += [" ".join(edited(rng, again, rng.choice((0.01, 0.03)))) for _ in range(40)]
+            texts += [" ".join(edited(rng, base[rng.randint(0, size // 4) :], 0.02)) for _ in range(40)]
+        rng.shuffle(texts)
+        rows = [(7 + 2 * i, t) for i, t in enumerate(texts)]
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        want = groups(rows)
+        assert got == want and len({g for _, g in want.values()}) > 10
+
+
 def test_empty_table_null_ids_and_repeated_rows(spark):
     schema = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], schema)).collect() == []
