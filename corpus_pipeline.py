@@ -22,9 +22,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id. Rows without an id stay."""
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Rows without an id stay, and so do rows that share an id but differ in their texts.
+    """
     kept = jaccard.near_duplicates(docs).filter("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.filter("doc_id is null"))
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns).union(docs.filter("doc_id is null"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,10 +37,17 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it: not at all, once or twice."""
-    copies = mixing.mix_sources(docs).filter("copies > 0").select("doc_id", "copies").distinct()
-    return (docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
-            .select(docs.columns))
+    """Each document as often as the mix of sources takes it: not at all, once or twice.
+
+    Rows are told apart by all they hold, so rows without an id and rows that share one are mixed like others. Rows that are equal
+    in every column are taken as often as the mix takes them together.
+    """
+    key = F.array(F.xxhash64(*docs.columns), F.xxhash64(*docs.columns, F.lit("again")))
+    rows = docs.select(key.alias("row"), F.struct(*docs.columns).alias("doc"))
+    copies = (mixing.mix_sources(rows.select("row", "doc.text", "doc.source"), id_col="row")
+              .groupBy("row").agg(F.sum("copies").cast("int").alias("copies")).filter("copies > 0"))
+    return (rows.dropDuplicates(["row"]).join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .select("doc.*"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
