@@ -1,4 +1,4 @@
-"""Join operators: point-in-time, anti and scalar attachment."""
+"""Point-in-time joins of facts with histories."""
 
 from __future__ import annotations
 
@@ -28,28 +28,3 @@ def point_in_time_join(facts: DataFrame, history: DataFrame, fact_key: str, hist
             & (F.col(f"{prefix}valid_from") <= at)
             & (F.col(f"{prefix}valid_to").isNull() | (at < F.col(f"{prefix}valid_to"))))
     return facts.join(h, cond, "left").drop(f"{prefix}key", f"{prefix}valid_to")
-
-
-def anti_join(df: DataFrame, existing: DataFrame, key: str, null_aware: bool = False) -> DataFrame:
-    """Rows of ``df`` whose key is not in ``existing``.
-
-    The default is a plain left-anti join, which Spark can run as a sort-merge
-    join. ``null_aware=True`` gives SQL ``NOT IN`` semantics: a null key in
-    ``existing`` blocks every row, and null keys in ``df`` never pass.
-    """
-    if null_aware:
-        blocked = existing.filter(F.col(key).isNull()).limit(1).select(F.lit(0).alias("_scalar_key"))
-        kept = df.filter(F.col(key).isNotNull()).join(existing.select(key), key, "left_anti")
-        return (kept.withColumn("_scalar_key", F.lit(0))
-                .join(F.broadcast(blocked), "_scalar_key", "left_anti").drop("_scalar_key"))
-    return df.join(existing.select(key).distinct(), key, "left_anti")
-
-
-def attach_scalars(df: DataFrame, stats: DataFrame) -> DataFrame:
-    """Attach a one-row statistics frame to every row.
-
-    The single row is broadcast and matched through a constant key, so the plan
-    is a broadcast hash join and no row moves.
-    """
-    one = stats.limit(1).withColumn("_scalar_key", F.lit(0))
-    return df.withColumn("_scalar_key", F.lit(0)).join(F.broadcast(one), "_scalar_key").drop("_scalar_key")

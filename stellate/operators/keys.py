@@ -1,88 +1,36 @@
-"""Surrogate keys and first-row-per-key selection."""
+"""Gap-free surrogate keys."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ..session import checkpoint_dir
 
+#: ``monotonically_increasing_id`` holds the partition above these bits and the place in it below.
+_PLACE_BITS = 33
 
-def _sort_exprs(order_by: Sequence) -> list[Column]:
-    out = []
-    for c in order_by:
-        col = F.col(c) if isinstance(c, str) else c
-        # plain names sort ascending with nulls last; Column arguments keep their own ordering
-        out.append(col.asc_nulls_last() if isinstance(c, str) else col)
-    return out
 
+def gap_free_key(df: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+    """Number the rows 1..N without gaps in a global order, ascending with nulls last.
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """An order-preserving numeric image of a column, for quantile boundaries."""
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    if isinstance(dtype, T.NumericType):
-        return c.cast("double")
-    raise TypeError(f"gap_free_key needs a numeric, date or timestamp leading column, got {dtype}")
+    A global ``row_number()`` moves every row to one task. Here the rows are dealt into ranges of the whole sort key, sorted and
+    stored in the shared checkpoint folder. A row's number is then its place in its stored range plus the rows of all ranges
+    before it; the counts of the ranges, one short row each, are all that is added up in order. ``df`` is computed for the
+    store alone, but for the last step before it, which Spark also samples to find the ranges. As numbers are read from
+    stored rows, they stay the same when lost tasks run again.
 
-
-def _bucket_of(x: Column, bounds: list[float], lo: int = 0) -> Column:
-    """Index of the range holding ``x`` among sorted ``bounds`` (a balanced tree of comparisons)."""
-    if not bounds:
-        return F.lit(lo)
-    mid = len(bounds) // 2
-    return F.when(x <= F.lit(bounds[mid]), _bucket_of(x, bounds[:mid], lo)).otherwise(
-        _bucket_of(x, bounds[mid + 1:], lo + mid + 1))
-
-
-def gap_free_key(df: DataFrame, order_by: Sequence[str], name: str, buckets: int | None = None,
-                 relative_error: float = 0.001) -> DataFrame:
-    """Number the rows 1..N without gaps in a global order, without a single-partition window.
-
-    A global ``row_number()`` moves every row to one task. Here the leading sort
-    column is cut into ranges at approximate quantiles (a handful of boundary
-    values reach the driver, never rows); nulls form the last range. Rows are
-    range-partitioned on that bucket and numbered inside it with a windowed
-    ``row_number``, and a per-bucket row count, one row per bucket, becomes
-    running offsets that are broadcast back. Everything is deterministic, so the
-    result equals ``row_number() over (order by ...)`` (ascending, nulls last)
-    and survives recomputation of lost partitions.
-
-    The leading column must be numeric, a date or a timestamp. One heavily
-    repeated leading value stays in a single range, so lead with a column that
-    is close to unique (an id or an event time).
-    """
-    spark = df.sparkSession
-    k = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lead = order_by[0]
-    x = _as_number(df, lead)
-    probs = [i / k for i in range(1, k)]
-    bounds = sorted(set(df.select(x.alias("_gk_x")).approxQuantile("_gk_x", probs, relative_error))) if k > 1 else []
-    nulls = len(bounds) + 1
-    bucket = F.when(F.col(lead).isNull(), F.lit(nulls)).otherwise(_bucket_of(x, bounds)).alias("_gk_b")
-    tagged = df.withColumn("_gk_b", bucket)
-    counts = tagged.groupBy("_gk_b").agg(F.count(F.lit(1)).alias("_gk_n"))
-    running = Window.orderBy("_gk_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_gk_b", F.coalesce(F.sum("_gk_n").over(running), F.lit(0)).alias("_gk_off"))
-    within = Window.partitionBy("_gk_b").orderBy(*_sort_exprs(order_by))
-    numbered = (tagged.repartitionByRange(nulls + 1, "_gk_b")
-                .withColumn("_gk_rn", F.row_number().over(within)))
-    return (numbered.join(F.broadcast(offsets), "_gk_b")
-            .withColumn(name, (F.col("_gk_off") + F.col("_gk_rn")).cast("bigint"))
-            .drop("_gk_b", "_gk_rn", "_gk_off"))
-
-
-def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence) -> DataFrame:
-    """Keep one row per key: the first by ``order_by``.
-
-    Written as ``row_number() = 1`` so Spark plans a per-partition group limit
-    below the shuffle and only the top row of each key crosses the network.
+    Rows that are equal in ``order_by`` share a range and are numbered in any order, so name enough columns.
     """
-    w = Window.partitionBy(*keys).orderBy(*_sort_exprs(order_by))
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+    checkpoint_dir(df.sparkSession)
+    order = [F.col(c).asc_nulls_last() for c in order_by]
+    stored = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    placed = stored.withColumn("_place", F.monotonically_increasing_id()).withColumn("_range", F.shiftright("_place", _PLACE_BITS))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+               .select("_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
+    place = F.col("_place").bitwiseAND((1 << _PLACE_BITS) - 1)
+    return (placed.join(F.broadcast(offsets), "_range").withColumn(name, (F.col("_before") + place + 1).cast("bigint"))
+            .drop("_range", "_place", "_before"))

@@ -54,10 +54,10 @@ def erp_order_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def erp_product_margin(spark: SparkSession, root: str) -> DataFrame:
-    dim = erp.erp_dim_product(spark, root)
+    products = current_versions(erp.erp_product_history(spark, root))
     priced = F.col("ListPrice") > 0
     pct = (F.col("ListPrice") - F.col("StandardCost")) / F.col("ListPrice") * 100
-    return dim.groupBy("ProductLine").agg(
+    return products.groupBy("ProductLine").agg(
         F.count(F.lit(1)).alias("products"), F.count_if(priced).alias("priced"),
         F.avg(F.col("ListPrice").cast("double")).alias("mean_list_price"),
         F.avg(F.col("StandardCost").cast("double")).alias("mean_standard_cost"),

@@ -1,4 +1,4 @@
-"""Writers: full refresh into a fresh run folder, insert-only append, and stored histories.
+"""Writers: full refresh into a fresh run folder, and the logs that name what is stored.
 
 Writers never delete or overwrite a folder they did not create in the same
 run. A full refresh writes to ``<table>/run=<id>`` and a small log table
@@ -53,25 +53,3 @@ def table_refresh(df: DataFrame, table_root: str, run_id: str) -> str:
     df.write.parquet(path)
     append_log(spark, f"{table_root.rstrip('/')}/_log", run_id, path)
     return path
-
-
-def current_table(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """The latest complete run of a refreshed table, or None."""
-    log = read_log(spark, f"{table_root.rstrip('/')}/_log")
-    if log is None:
-        return None
-    latest = log.orderBy(F.desc("written_at")).first()
-    return spark.read.parquet(latest["path"]) if latest else None
-
-
-def incremental_append(batch: DataFrame, target: str, key: str, stored: DataFrame | None) -> None:
-    """Append the batch rows whose key is not yet stored (insert-only).
-
-    Null keys pass only while the target is empty; repeats inside the batch
-    are all appended.
-    """
-    if stored is None:
-        new_rows = batch
-    else:
-        new_rows = batch.filter(F.col(key).isNotNull()).join(stored.select(key).distinct(), key, "left_anti")
-    new_rows.write.mode("append").parquet(target)
