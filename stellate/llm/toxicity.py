@@ -82,14 +82,21 @@ def _selected(slot: np.ndarray):
     return run
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, penalty: float) -> np.ndarray:
-    """Newton's method for a logistic regression; the last column of ``x`` is constant and not penalized."""
+def _logistic(x: np.ndarray, y: np.ndarray, penalty: float, block: int = 2000) -> np.ndarray:
+    """Newton's method for a logistic regression; the last column of ``x`` is constant and not penalized.
+
+    Sums run over blocks of rows, so that no second copy of ``x`` is held.
+    """
     w, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
     ridge[-1] = 1e-6
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        gradient = x.T @ (p - y) + ridge * w
-        step = np.linalg.solve((x * np.maximum(p * (1 - p), 1e-6)[:, None].astype(x.dtype)).T @ x + np.diag(ridge), gradient)
+        gradient, curve = ridge * w, np.diag(ridge)
+        for at in range(0, len(x), block):
+            part = x[at : at + block]
+            p = 1 / (1 + np.exp(-np.clip(part @ w, -30, 30)))
+            gradient += part.T @ (p - y[at : at + block])
+            curve += (part * np.maximum(p * (1 - p), 1e-6)[:, None].astype(x.dtype)).T @ part
+        step = np.linalg.solve(curve, gradient)
         w -= step
         if np.abs(step).max() < 1e-4:
             break
