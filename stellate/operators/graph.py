@@ -66,10 +66,12 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
 
     Dangling nodes spread their rank evenly over all nodes. Iterates until no
     rank changes by ``tol`` or more. The per-iteration dangling mass and the
-    convergence test are one-row aggregates.
+    convergence test are one-row aggregates. The edges are kept while ranks are
+    found, so whatever makes them runs once.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
+    edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     norm = (edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("_out")).alias("_p"))
             .persist(StorageLevel.MEMORY_AND_DISK))
@@ -78,6 +80,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         .select("node", F.coalesce("_dangling", F.lit(True)).alias("_dangling")).persist(StorageLevel.MEMORY_AND_DISK)
     n = nodes.count()
     if n == 0:
+        edges.unpersist()
         return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = nodes.select("node", "_dangling", F.lit(1.0 / n).alias("rank"))
     base = (1.0 - damping) / n
@@ -96,5 +99,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         ranks = new.drop("_old")
         if delta is None or delta < tol:
             norm.unpersist()
+            edges.unpersist()
             return ranks.select("node", "rank")
     raise RuntimeError(f"ranks still changed by {delta} after {max_iterations} rounds")

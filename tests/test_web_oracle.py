@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from stellate.operators.graph import pagerank
 from stellate.plans import web, web_sql
 from tests.helpers import assert_same_rows, data_dir, duck
 
@@ -61,6 +62,18 @@ def test_approximate_reports_within_bounds(spark):
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1
 
 
+def test_page_rank_makes_its_edges_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(edge):
+        made.add(1)
+        return edge
+    edges = [("a", "b", 1.0), ("b", "a", 1.0), ("c", "a", 2.0)]
+    frame = spark.createDataFrame(spark.sparkContext.parallelize(edges, 1).map(counted), "src string, dst string, weight double")
+    ranks = {r.node: r.rank for r in pagerank(frame).collect()}
+    assert made.value == len(edges) and abs(sum(ranks.values()) - 1) < 1e-8 and abs(ranks["c"] - 0.05) < 1e-8
+
+
 def test_page_rank_is_the_fixed_point(spark):
     root = data_dir("sf0.01")
     ranks = {r.page: r.rank for r in web.page_rank(spark, root).collect()}
