@@ -120,14 +120,28 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 
 # --- approximate summaries -----------------------------------------------------------------------
 
+#: Sketches of 13 KB that a task holds at a time, about.
+SKETCHES_PER_TASK = 2000
+
+
+def dealt_by_page(events: DataFrame) -> DataFrame:
+    """``events (page, user_id)`` in as many parts as it takes for each to hold about ``SKETCHES_PER_TASK`` pages."""
+    pages = events.agg(F.approx_count_distinct("page")).first()[0]
+    parts = max(pages // SKETCHES_PER_TASK + 1, int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return events.repartition(parts, "page")
+
+
 def approx_distinct_visitors_per_page(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct signed-in visitors per page.
 
     The sketches merge associatively, so the estimate does not depend on how
-    rows are partitioned.
+    rows are partitioned. A sketch takes its full size however few visitors a
+    page has, so events are dealt by page before they are counted: a task then
+    holds sketches of its own share of the pages, not of all of them.
     """
-    ev = read_source(spark, root, "weblogs").filter(F.col("page").isNotNull())
-    return ev.groupBy("page").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
+    events = read_source(spark, root, "weblogs").filter(F.col("page").isNotNull()).select("page", "user_id")
+    return dealt_by_page(events).groupBy("page").agg(
+        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_users"))
 
 
 def approx_order_amount_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:

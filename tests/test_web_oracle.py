@@ -62,6 +62,14 @@ def test_approximate_reports_within_bounds(spark):
             assert ranks and min(abs(k - math.ceil(q * n)) for k in ranks) <= 0.01 * n + 1
 
 
+def test_visitors_are_dealt_so_that_no_task_holds_all_pages(spark, monkeypatch):
+    monkeypatch.setattr(web, "SKETCHES_PER_TASK", 100)
+    events = spark.range(8000).select(F.concat(F.lit("/"), F.col("id") % 2000).alias("page"), F.col("id").alias("user_id"))
+    held = web.dealt_by_page(events).groupBy(F.spark_partition_id()).agg(F.count_distinct("page").alias("pages"), F.count("*").alias("rows"))
+    rows = held.collect()
+    assert sum(r.rows for r in rows) == 8000 and max(r.pages for r in rows) <= 200
+
+
 def test_page_rank_makes_its_edges_once(spark):
     made = spark.sparkContext.accumulator(0)
 
