@@ -8,8 +8,9 @@ split is fixed by its seed and independent of partitioning.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -30,6 +31,13 @@ from .retail import clean_posts
 
 DEFAULT_SEED = 42
 HOLDOUT_SHARE = 0.2
+#: Users and items that one task scores against each other.
+USERS_IN_PART = 1 << 14
+ITEMS_IN_PART = 1 << 17
+#: Users whose scores a task holds at once, 64 MB at most.
+SCORED_AT_ONCE = 128
+#: Rows of the grid in which the scores of a user are looked through.
+GRID = 64
 
 
 def holdout_flag(identity, seed: int = DEFAULT_SEED, share: float = HOLDOUT_SHARE):
@@ -151,6 +159,63 @@ def review_rating_predictor(spark: SparkSession, root: str, seed: int = DEFAULT_
 
 # --- recommendations, segments, forecast ---------------------------------------------------------
 
+def _best_of(k: int):
+    """The ``k`` best new items of each user, of the items in one part."""
+    def run(users: pa.Table, items: pa.Table) -> pa.Table:
+        items, out = items.sort_by("item"), []
+        ids = items.column("item").to_numpy()
+        # items are taken as a grid: the k-th best of the columns' best scores is a floor under the k-th best score
+        width = -(-len(ids) // GRID)
+        factors, scores = _matrix(items).T, np.full((SCORED_AT_ONCE, GRID * width), -np.inf, np.float32)
+        for at in range(0, users.num_rows if len(ids) else 0, SCORED_AT_ONCE):
+            part = users.slice(at, SCORED_AT_ONCE).combine_chunks()
+            score = scores[: part.num_rows]
+            np.matmul(_matrix(part), factors, out=score[:, : len(ids)])
+            known = part.column("known").combine_chunks()
+            row, item = np.repeat(np.arange(len(known)), known.value_lengths().to_numpy()), known.flatten().to_numpy()
+            place = np.minimum(np.searchsorted(ids, item), len(ids) - 1)
+            here = ids[place] == item
+            score[row[here], place[here]] = -np.inf
+            best = score.reshape(-1, GRID, width).max(axis=1)
+            floor = np.partition(best, width - k, axis=1)[:, width - k] if width > k else np.full(len(best), -np.inf, np.float32)
+            row, column = np.nonzero(best >= floor[:, None])
+            place = column[:, None] + width * np.arange(GRID)
+            found = score[row[:, None], place]
+            keep = (found >= floor[row][:, None]) & (found > -np.inf)
+            row, place, found = np.broadcast_to(row[:, None], keep.shape)[keep], place[keep], found[keep]
+            order = np.lexsort((place, -found, row))
+            row = row[order]
+            first = np.arange(len(row)) - np.searchsorted(row, row) < k
+            row, order = row[first], order[first]
+            out.append((part.column("user").to_numpy()[row], ids[place[order]], found[order].astype(np.float64)))
+        columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [[]] * 3
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.float64()), strict=True)],
+                        names=["user", "item", "score"])
+    return run
+
+
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return rows.column("features").combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+
+
+def best_matches(users: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """``(user, item, score)``: for each user at least the ``k`` items of the highest score that the user does not know yet.
+
+    ``users`` has ``id``, ``features`` and ``known`` (item ids), ``items`` has ``id`` and ``features``; ids are numbered
+    without large gaps. Every user is scored against every item, each task taking a part of both. A user gets up to ``k``
+    items from every part of the items.
+    """
+    parts = lambda df, size: (df.agg(F.max("id")).first()[0] or 0) // size
+    user_parts, item_parts = parts(users, USERS_IN_PART), parts(items, ITEMS_IN_PART)
+    every = lambda last: F.explode(F.sequence(F.lit(0), F.lit(last)))
+    left = users.select(F.col("id").alias("user"), "features", "known", F.floor(F.col("id") / USERS_IN_PART).cast("int").alias("user_part"),
+                        every(item_parts).alias("item_part"))
+    right = items.select(F.col("id").alias("item"), "features", F.floor(F.col("id") / ITEMS_IN_PART).cast("int").alias("item_part"),
+                         every(user_parts).alias("user_part"))
+    keys = ["user_part", "item_part"]
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(_best_of(k), "user int, item int, score double")
+
+
 def product_recommendations(spark: SparkSession, root: str, k: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """Top-``k`` products per customer from implicit-feedback ALS over purchases and reviews.
 
@@ -173,19 +238,12 @@ def product_recommendations(spark: SparkSession, root: str, k: int = 10, seed: i
     als = ALS(userCol="user", itemCol="item", ratingCol="strength", implicitPrefs=True, rank=16, maxIter=10,
               regParam=0.05, alpha=10.0, seed=seed, coldStartStrategy="drop")
     model = als.fit(inter.join(users, "CustomerID").join(items, "ProductID").select("user", "item", "strength"))
-    # a customer who bought n products needs the best k + n to keep k others; customers are taken by the scale of n
-    scale = F.ceil(F.log2(F.count(F.lit(1)) + 1)).cast("int").alias("scale")
-    held = (users.join(bought.groupBy("CustomerID").agg(scale), "CustomerID", "left")
-            .select("user", F.coalesce("scale", F.lit(0)).alias("scale")).checkpoint())
-    recs = [model.recommendForUserSubset(held.filter(F.col("scale") == s), k + 2 ** s)
-            for (s,) in sorted(held.select("scale").distinct().collect())]
-    recs = (reduce(DataFrame.union, recs or [model.recommendForAllUsers(k)])
-            .select("user", F.explode("recommendations").alias("_r"))
-            .select("user", F.col("_r.item").alias("item"), F.col("_r.rating").cast("double").alias("score"))
-            .join(users, "user").join(items, "item").select("CustomerID", "ProductID", "score"))
-    fresh = recs.join(bought.select("CustomerID", "ProductID"), ["CustomerID", "ProductID"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("CustomerID").orderBy(F.desc("score"), "ProductID"))
-    return fresh.withColumn("rank", rank.cast("int")).filter(F.col("rank") <= k)
+    own = (bought.join(users, "CustomerID").join(items, "ProductID").groupBy(F.col("user").cast("int").alias("id"))
+           .agg(F.collect_list(F.col("item").cast("int")).alias("known")))
+    customers = model.userFactors.join(own, "id", "left").withColumn("known", F.coalesce("known", F.array().cast("array<int>")))
+    by_score = Window.partitionBy("user").orderBy(F.desc("score"), "item")
+    return (best_matches(customers, model.itemFactors, k).withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= k)
+            .join(users, "user").join(items, "item").select("CustomerID", "ProductID", "score", "rank"))
 
 
 def customer_segments(spark: SparkSession, root: str, k: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
