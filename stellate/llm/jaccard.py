@@ -66,13 +66,10 @@ def _profile(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
         for batch in batches:
-            n, sig, met, held = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64), [], 0
+            n, sig = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
             for row, s in _sets(batch.column("text"), words):
-                n[row], sig[row], held = len(s), _signature(s), held + len(s)
-                met.append(_counter(s))
-                if held > 1 << 20 or row == batch.num_rows - 1:
-                    counts += np.bincount(np.concatenate(met), minlength=len(counts))
-                    met, held = [], 0
+                n[row], sig[row] = len(s), _signature(s)
+                np.add.at(counts, _counter(s), 1)
             none = pa.nulls(batch.num_rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(n), pa.array(sig), none.cast(pa.int32()), none.cast(pa.binary())],

@@ -23,7 +23,7 @@ MARK = "▁"
 #: Piece types of the model format.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 #: Texts that are encoded in one go, by characters.
-_BATCH = 1 << 20
+_BATCH = 1 << 17
 
 
 @dataclass
@@ -125,6 +125,8 @@ def decode(ids: list[int], table: list[bytes], add_blank: bool = True) -> str:
 
 @cache
 def _loaded(name: str) -> tuple[Tokenizer, list[bytes], bool]:
+    # a task has one core: threads of the tokenizer's own would only hold memory, as long as the worker lives
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     with open(SparkFiles.get(name), "rb") as file:
         spec = read_model(file.read())
     return build(spec), piece_bytes(spec), spec.add_blank
