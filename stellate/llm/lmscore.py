@@ -5,9 +5,10 @@ only by what they have read. The score of a text is its mean loss under the targ
 background model: the lower, the more it is like the target.
 
 No task holds a whole model. Texts are stored in chunks of about 1.5 million words. Each chunk sends its distinct words
-and bigrams, counted, to the parts of the hash range; a part adds up what all chunks sent and answers each of them
-with the totals of its own words and bigrams. Parts grow in number with the corpus, and a frequent word comes once
-from each chunk.
+and bigrams, counted for both models, to the parts of the hash range; a part adds up what all chunks sent and answers
+each of them with the totals of its own words and bigrams. Parts grow in number with the corpus, and a frequent word
+comes once from each chunk. A target that is part of the corpus is named by ids, so that its texts are neither moved nor
+sent a second time.
 """
 
 from __future__ import annotations
@@ -82,37 +83,48 @@ class _Grams:
         words = np.cumsum(_unpacked(known, n_known, np.uint64), dtype=np.uint64)
         self.read = _unpacked(read, n_read, np.uint32).astype(np.int64)
         self.at = np.flatnonzero(self.read)
-        pairs, self.pair, held = np.unique(self.read[self.at - 1] * n_known + self.read[self.at], return_inverse=True, return_counts=True)
+        #: The text that each word stands in.
+        self.text = np.cumsum(self.read == 0)[self.at] - 1
+        pairs, self.pair = np.unique(self.read[self.at - 1] * n_known + self.read[self.at], return_inverse=True)
         self.before, self.word = np.divmod(pairs, n_known)
         both = mix(words[self.before] * np.uint64(0xD6E8FEB86659FD93) + words[self.word]) & ~np.uint64(1)
         keys = np.concatenate((words, both))
         self.order = np.argsort(keys)
-        self.keys = keys[self.order]
-        none = np.zeros(len(pairs), np.int64)
-        #: How often each was read, and how often a word followed it.
-        self.held = np.concatenate((np.bincount(self.word, held, n_known).astype(np.int64), held))[self.order]
-        self.led = np.concatenate((np.bincount(self.before, held, n_known).astype(np.int64), none))[self.order]
+        self.keys, self.n_known = keys[self.order], n_known
+
+    def counts(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How often the marked texts hold each, and how often a word follows it there."""
+        held = np.bincount(self.pair[texts[self.text]], minlength=len(self.word))
+        words, led = (np.bincount(x, held, self.n_known).astype(np.int64) for x in (self.word, self.before))
+        return np.concatenate((words, held))[self.order], np.concatenate((led, np.zeros_like(held)))[self.order]
 
 
 _STORED = ("n_known", "known", "n_read", "read")
 
 
+#: Counts of the background and of the target: how often each word or bigram was read, and how often a word followed it.
+_COUNTS = ("held", "target_held", "led", "target_led")
+
+
 def _sent(parts: int):
     """The counts of each chunk, cut by the parts of the hash range."""
     edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((2**64 - 1) // parts)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
-                grams = _Grams(*(row[c] for c in _STORED))
-                cuts = [0, *np.searchsorted(grams.keys, edges).tolist(), len(grams.keys)]
-                cut = lambda x, cuts=cuts: pa.array([_packed(x[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())
-                steps = np.diff(grams.keys, prepend=np.uint64(0))
-                steps[[a for a in cuts[:-1] if a < len(steps)]] = grams.keys[[a for a in cuts[:-1] if a < len(steps)]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(parts)), pa.array([row["chunk"]] * parts), pa.array([row["target"]] * parts),
-                     pa.array(np.diff(cuts)), cut(steps), cut(grams.held), cut(grams.led)],
-                    names=["part", "chunk", "target", "n", "steps", "held", "led"])
+    def run(texts: pa.Table, chosen: pa.Table) -> pa.Table:
+        (row,) = texts.select(("chunk", "target", *_STORED)).to_pylist()
+        grams, marked = _Grams(*(row[c] for c in _STORED)), np.zeros(len(texts.column("ids")[0]), bool)
+        for places in chosen.column("places").to_pylist():
+            marked[places] = True
+        counts = dict(zip(("held", "led"), grams.counts(np.full(len(marked), not row["target"])), strict=True))
+        counts |= zip(("target_held", "target_led"), grams.counts(marked), strict=True)
+        cuts = [0, *np.searchsorted(grams.keys, edges).tolist(), len(grams.keys)]
+        cut = lambda x: pa.array([_packed(x[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())
+        steps = np.diff(grams.keys, prepend=np.uint64(0))
+        starts = [a for a in cuts[:-1] if a < len(steps)]
+        steps[starts] = grams.keys[starts]
+        return pa.table([pa.array(np.arange(parts)), pa.array([row["chunk"]] * parts), pa.array([row["target"]] * parts),
+                         pa.array(np.diff(cuts)), cut(steps), *(cut(counts[c]) for c in _COUNTS)],
+                        names=["part", "chunk", "target", "n", "steps", *_COUNTS])
     return run
 
 
@@ -121,9 +133,8 @@ def _answered(table: pa.Table) -> pa.Table:
     rows = table.to_pylist()
     keys = np.concatenate([np.cumsum(_unpacked(r["steps"], r["n"], np.uint64), dtype=np.uint64) for r in rows])
     known, number = np.unique(keys, return_inverse=True)
-    target = np.repeat([r["target"] for r in rows], [r["n"] for r in rows])
-    total = np.stack([np.bincount(number[side], np.concatenate([_unpacked(r[c], r["n"], np.int64) for r in rows])[side], len(known))
-                      for c in ("held", "led") for side in (~target, target)]).astype(np.int64)
+    total = np.stack([np.bincount(number, np.concatenate([_unpacked(r[c], r["n"], np.int64) for r in rows]), len(known))
+                      for c in _COUNTS]).astype(np.int64)
     words = total[:2, (known & np.uint64(1)).astype(bool)]
     sums = [int((words.sum(axis=0) > 0).sum()), *words.sum(axis=1).tolist()]
     ends, out = np.cumsum([r["n"] for r in rows]), []
@@ -137,8 +148,11 @@ def _answered(table: pa.Table) -> pa.Table:
 
 
 def _scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
-    """Number of words and score of each text of a chunk."""
-    (row,) = texts.select(_STORED).to_pylist()
+    """Number of words and score of each text of a chunk of documents."""
+    (row,) = texts.select(("target", *_STORED)).to_pylist()
+    ids = texts.column("ids").combine_chunks().flatten()
+    if row["target"]:
+        return pa.table([ids[:0], pa.array([], pa.int64()), pa.array([], pa.float64())], names=["id", "n_words", "score"])
     grams, answers = _Grams(*(row[c] for c in _STORED)), sorted(answers.to_pylist(), key=lambda r: r["part"])
     total = np.zeros((4, len(grams.keys)))
     total[:, grams.order] = np.concatenate([_unpacked(r["totals"], 4 * r["n"], np.int64).reshape(4, -1) for r in answers], axis=1)
@@ -148,16 +162,15 @@ def _scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
         single = (total[side, grams.word] + 1) / (read[side] + n_words)
         pair = total[side, row["n_known"] :] / np.maximum(total[2 + side, grams.before], 1)
         loss += sign * np.log(BIGRAM_WEIGHT * pair + (1 - BIGRAM_WEIGHT) * single)
-    ids = texts.column("ids").combine_chunks().flatten()
-    text = np.cumsum(grams.read == 0)[grams.at] - 1
-    n = np.bincount(text, minlength=len(ids))
-    score = np.bincount(text, loss[grams.pair], len(ids)) / np.maximum(n, 1)
+    n = np.bincount(grams.text, minlength=len(ids))
+    score = np.bincount(grams.text, loss[grams.pair], len(ids)) / np.maximum(n, 1)
     return pa.table([ids, pa.array(n), pa.array(score)], names=["id", "n_words", "score"])
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score each whole text of ``docs`` against the texts of ``target``; all of ``docs`` are the background.
 
+    A ``target`` without ``text_col`` names rows of ``docs`` by ``id_col``: each row with such an id counts once.
     Returns ``id_col``, ``n_words`` and ``score`` for every row. A to Z count as a to z. Null, empty and blank texts have
     no words and score 0. With an empty target its model knows nothing and gives every word alike. Other columns are
     ignored. The numbered texts are stored in the session's shared checkpoint folder.
@@ -166,18 +179,29 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, id_col: str = "
     path = f"{checkpoint_dir(spark)}/lmscore-{uuid4().hex}"
     texts = lambda df, name: df.select(name.cast(kind).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         _chunked, f"chunk long, ids array<{kind}>, n_known long, known binary, n_read long, read binary")
-    (texts(docs, F.col(id_col)).withColumn("target", F.lit(False))
-     .union(texts(target, F.lit(None)).withColumn("target", F.lit(True))).write.parquet(path))
+    numbered = texts(docs, F.col(id_col)).withColumn("target", F.lit(False))
+    if named := text_col not in target.columns:
+        numbered.write.parquet(path)
+    else:
+        numbered.union(texts(target, F.lit(None)).withColumn("target", F.lit(True))).write.parquet(path)
     stored = spark.read.parquet(path)
+    if named:
+        chosen = (stored.select(F.col("chunk").alias("of"), F.posexplode("ids").alias("place", "id"))
+                  .join(target.select(F.col(id_col).cast(kind).alias("id")), "id", "left_semi")
+                  .groupBy("of").agg(F.collect_list("place").alias("places")))
+    else:
+        chosen = stored.filter("target").select(F.col("chunk").alias("of"), F.expr("sequence(0, size(ids) - 1)").alias("places"))
     parts = -(-(stored.agg(F.sum("n_read")).first()[0] or 1) // PART)
-    answers = (stored.mapInArrow(_sent(parts), "part long, chunk long, target boolean, n long, steps binary, held binary, led binary")
+    # both steps group the whole of ``stored`` alike, so Spark moves it once
+    chunks = stored.groupBy("chunk")
+    answers = (chunks.cogroup(chosen.groupBy("of"))
+               .applyInArrow(_sent(parts), "part long, chunk long, target boolean, n long, steps binary, " + ", ".join(f"{c} binary" for c in _COUNTS))
                .groupBy("part").applyInArrow(_answered, "chunk long, part long, n long, totals binary, n_words long, background long, target long"))
-    return (stored.filter("not target").groupBy("chunk").cogroup(answers.groupBy("chunk"))
+    return (chunks.cogroup(answers.groupBy("chunk"))
             .applyInArrow(_scored, f"id {kind}, n_words long, score double").withColumnRenamed("id", id_col))
 
 
 def document_lm_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much each of ``documents`` reads like those labelled as good."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    good = spark.read.parquet(f"{root}/labels.parquet").filter("quality = 1").select("doc_id").distinct()
-    return cross_entropy_difference(docs, docs.select("doc_id", "text").join(good, "doc_id"))
+    return cross_entropy_difference(docs, spark.read.parquet(f"{root}/labels.parquet").filter("quality = 1").select("doc_id"))
