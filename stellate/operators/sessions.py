web_sessions: link only the days that a session can cross

Symptom: web_sessions shuffled about eleven times the size of the click stream.
Evidence: on 3.5 million events (0.06 GB) it read the table twice, removed repeated events in two shuffles of 118 MB each and shuffled a summary of almost every hour of every user, 672 MB written and 672 MB read in all.
Fix: events are grouped by user and day, and only days with events within the session gap of midnight are linked to their neighbours. Both branches of the join filter events alike, so Spark removes repeated events once and reuses that shuffle. Events without a user or time are in no session, as before.
Effect: at 1 GB of input CPU 996 -> 834 s, shuffle 7.04 -> 4.53 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 772 -> 774 MB; at 6 GB of input CPU 4200 -> 3502 s, shuffle 43.13 -> 27.81 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 3.63 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 940 -> 906 MB; with hot keys, at 1 GB of input CPU 900 -> 797 s, shuffle 6.58 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.60 GB, longest task 15 -> 25 s, peak JVM execution memory of a task 604 -> 774 MB.

@@ -3,9 +3,10 @@
 A session is a run of a user's events with no gap longer than ``gap``. The
 direct form, a window partitioned by user, sends every event of a user to one
 task, and one shared login can hold a tenth of all events. Here events are
-windowed per (user, time bucket) instead; a per-bucket summary, one row per
-user and bucket, links each bucket to the previous non-empty bucket of the
-same user, so the window per user runs over buckets, not events.
+windowed per (user, time bucket) instead. A session can only go on into the
+next bucket if it comes within ``gap`` of the border between them, so only the
+buckets with events that near to a border are summed up, one row each, and
+linked to the one before in a window per user.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def _order_key(cols: Sequence[str]) -> Column:
 
 
 def sessionize(events: DataFrame, user: str = "user_id", ts: str = "event_ts", gap_minutes: int = 30,
-               order: Sequence[str] | None = None, bucket: str = "hour", carry: str | None = None) -> DataFrame:
+               order: Sequence[str] | None = None, bucket: str = "day", carry: str | None = None) -> DataFrame:
     """Add ``session_start`` to each event, plus the previous event's ``carry`` column in the same session.
 
     A new session starts at a user's first event and at every event more than
@@ -41,7 +42,8 @@ def sessionize(events: DataFrame, user: str = "user_id", ts: str = "event_ts", g
     """
     order = list(order or [ts])
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    ev = events.withColumn("_b", F.date_trunc(bucket, F.col(ts)))
+    # both uses of the events below ask for the same rows, so what comes before is computed once
+    ev = events.withColumn("_b", F.date_trunc(bucket, F.col(ts))).filter(F.col(user).isNotNull() & F.col("_b").isNotNull())
     w = Window.partitionBy(user, "_b").orderBy(*_sortable(order))
     prev_ts = F.lag(ts).over(w)
     ev = ev.withColumn("_first_in_b", prev_ts.isNull()).withColumn(
@@ -52,7 +54,9 @@ def sessionize(events: DataFrame, user: str = "user_id", ts: str = "event_ts", g
             F.max(F.when(F.col("_internal_start"), F.col(ts))).alias("_blast_internal")]
     if carry:
         aggs.append(F.max_by(F.col(carry), _order_key(order)).alias("_blast_carry"))
-    summary = ev.groupBy(user, "_b").agg(*aggs)
+    next_bucket = F.col("_b") + F.expr(f"INTERVAL 1 {bucket}")
+    summary = ev.groupBy(user, "_b").agg(*aggs).filter(
+        (F.col("_bmin") <= F.col("_b") + gap) | (F.col("_bmax") + gap >= next_bucket))
     ws = Window.partitionBy(user).orderBy("_b")
     prev_max = F.lag("_bmax").over(ws)
     summary = summary.withColumn("_first_starts", prev_max.isNull() | (F.col("_bmin") > prev_max + gap))
@@ -63,8 +67,8 @@ def sessionize(events: DataFrame, user: str = "user_id", ts: str = "event_ts", g
     if carry:
         cols.append(F.lag("_blast_carry").over(ws).alias("_prev_b_carry"))
     linked = summary.select(*cols)
-    joined = ev.join(linked, (F.col(user) == F.col("_s_user")) & (F.col("_b") == F.col("_s_b")))
-    is_start = F.col("_internal_start") | (F.col("_first_in_b") & F.col("_first_starts"))
+    joined = ev.join(linked, (F.col(user) == F.col("_s_user")) & (F.col("_b") == F.col("_s_b")), "left")
+    is_start = F.col("_internal_start") | (F.col("_first_in_b") & F.coalesce("_first_starts", F.lit(True)))
     # a range frame gives rows tied on the order the same start, whichever tie the lag above saw first
     running = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     out = joined.withColumn("_is_start", is_start).withColumn(

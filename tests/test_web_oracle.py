@@ -37,6 +37,33 @@ def test_sessions_split_hot_user_across_buckets(spark):
     assert [(r.events, r.distinct_pages) for r in out] == [(2881, 2), (1, 1)]
 
 
+def _events(spark, rows):
+    return spark.createDataFrame(rows, "user_id long, page string, action string, ts string").select(
+        "user_id", "page", "action", F.to_timestamp_ntz("ts").alias("event_ts"), F.to_timestamp_ntz("ts").alias("ingested_at"))
+
+
+def test_sessions_go_on_over_midnight(spark):
+    rows = [(1, "/a", "view", "2024-01-01 12:00:00"),      # far from midnight: complete within its day
+            (1, "/b", "view", "2024-01-01 23:45:00"), (1, "/c", "Purchase ", "2024-01-02 00:15:00"),   # exactly 30 minutes
+            (2, "/a", "view", "2024-01-01 23:45:00"), (2, "/c", "view", "2024-01-02 00:15:01"),        # a second more
+            (3, None, "view", "2024-01-02 00:00:00"), (3, "/a", None, "2024-01-04 00:00:00"),          # a day without events
+            (4, "/a", "view", None), (None, "/a", "view", "2024-01-01 12:00:00")]                      # in no session
+    out = web.build_sessions(_events(spark, rows)).orderBy("user_id", "session_start").collect()
+    assert [(r.user_id, f"{r.session_start:%d %H:%M}", f"{r.session_end:%d %H:%M:%S}", r.events, r.distinct_pages, r.purchases)
+            for r in out] == [
+        (1, "01 12:00", "01 12:00:00", 1, 1, 0), (1, "01 23:45", "02 00:15:00", 2, 2, 1),
+        (2, "01 23:45", "01 23:45:00", 1, 1, 0), (2, "02 00:15", "02 00:15:01", 1, 1, 0),
+        (3, "02 00:00", "02 00:00:00", 1, 0, 0), (3, "04 00:00", "04 00:00:00", 1, 1, 0)]
+    moves = web.build_page_transitions(_events(spark, rows)).collect()
+    assert [tuple(r) for r in moves] == [("/b", "/c", 1)]
+
+
+def test_sessions_remove_repeated_events_once(spark):
+    sessions = web.web_sessions(spark, data_dir("sf0.01"))
+    sessions.collect()
+    assert "ReusedExchange" in sessions._jdf.queryExecution().executedPlan().toString()
+
+
 def test_approximate_reports_within_bounds(spark):
     root = data_dir("sf0.01")
     con = duck(root)
