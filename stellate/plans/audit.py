raw_source_profile: compare numbers and times in their own types

Symptom: raw_source_profile holds every distinct value of a task's rows in memory and spills once they no longer fit.
Evidence: each held value was text, also for numbers and times, with its column's name and two counters; on 0.13 GB the profiler shows 274 MB shuffled and 917 CPU seconds a GB, much of them in turning times into text.
Fix: whole numbers, dates and times keep their types, columns go by position and each value has one counter. Decimals and floating-point numbers are still compared as text, so all counts stay as they were.
Effect: at 1 GB of input CPU 1036 -> 618 s, shuffle 2.58 -> 1.90 GB, spill 0.97 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 34 -> 19 s, peak JVM execution memory of a task 885 -> 772 MB; at 6 GB of input CPU 4960 -> 2872 s, shuffle 14.62 -> 10.02 GB, spill 6.25 -> 2.85 GB, read 7.66 -> 7.66 GB, longest task 43 -> 37 s, peak JVM execution memory of a task 885 -> 1208 MB; with hot keys, at 1 GB of input CPU 1134 -> 678 s, shuffle 2.58 -> 1.90 GB, spill 0.96 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 50 -> 23 s, peak JVM execution memory of a task 884 -> 772 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.history import flag_check_changes, flag_timestamp_changes
 from ..operators.running import totals_as_of
@@ -205,19 +206,31 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def _profiled_as(kind: T.DataType) -> str:
+    """The type in which a column's values are compared: the smallest that tells apart what their text does."""
+    if isinstance(kind, (T.IntegralType, T.BooleanType)):
+        return "bigint"
+    return "timestamp_ntz" if isinstance(kind, (T.DateType, T.TimestampNTZType)) else "string"
+
+
 def profile_table(df: DataFrame, table: str) -> DataFrame:
     """Rows, nulls and exact distinct non-null values of every column of one table.
 
-    The table is unpivoted to (column, value-as-text) once and grouped by
-    column; distinct values are removed map-side per column.
+    The table is unpivoted to (column, value) once and grouped by both, so equal values merge map-side. A task
+    holds every distinct value of its rows until then, so numbers and times are not turned into their longer
+    text, and columns go by their position.
     """
-    cols = df.columns
-    text = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
-    long = text.unpivot([], cols, "column_name", "value")
-    return long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("row_count"), F.count_if(F.col("value").isNull()).alias("null_count"),
-        F.count_distinct("value").alias("distinct_count")).select(
-        F.lit(table).alias("table_name"), F.lower("column_name").alias("column_name"), "row_count", "null_count",
+    kinds = ("bigint", "timestamp_ntz", "string")
+    cells = [cell for at, field in enumerate(df.schema) for cell in (F.lit(at), *(
+        (F.col(field.name) if kind == _profiled_as(field.dataType) else F.lit(None)).cast(kind) for kind in kinds))]
+    values = df.select(F.stack(F.lit(len(df.columns)), *cells).alias("_at", *kinds)).groupBy("_at", *kinds).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    is_null = F.col("bigint").isNull() & F.col("timestamp_ntz").isNull() & F.col("string").isNull()
+    names = F.array(*(F.lit(name.lower()) for name in df.columns))
+    return values.groupBy("_at").agg(
+        F.sum("_rows").alias("row_count"), F.sum(F.when(is_null, F.col("_rows")).otherwise(0)).alias("null_count"),
+        F.count_if(~is_null).alias("distinct_count")).select(
+        F.lit(table).alias("table_name"), names[F.col("_at")].alias("column_name"), "row_count", "null_count",
         "distinct_count")
 
 
