@@ -38,9 +38,12 @@ def default_warehouse(spark: SparkSession, job: str) -> str:
     return os.path.join(checkpoint_dir(spark), f"{job}-{new_run_id()}")
 
 
-def fold_next_extract(spark: SparkSession, root: str, source: str, store: str) -> dict | None:
+def fold_next_extract(spark: SparkSession, root: str, source: str, store: str, pending: list | None = None) -> dict | None:
     """Fold the first extract of ``source`` not yet folded into its stored history.
 
+    The result's ``pending`` names the extracts after it. Handed to the next call, it saves looking for them in the
+    source again.
+
     The next history is written whole to a new folder, never over the one being
     read; a log row naming the extract and folder is appended only after the
     write completes, so a stopped run resumes with the same extract and a
@@ -55,7 +58,7 @@ def fold_next_extract(spark: SparkSession, root: str, source: str, store: str) -
     log_path = f"{store}/{name}/_log"
     log = read_log(spark, log_path)
     done = {r["entry"]: r["path"] for r in log.collect()} if log is not None else {}
-    pending = [t for t in extract_times(rows) if str(t) not in done]
+    pending = [t for t in (extract_times(rows) if pending is None else pending) if str(t) not in done]
     if not pending:
         return None
     t = pending[0]
@@ -75,7 +78,7 @@ def fold_next_extract(spark: SparkSession, root: str, source: str, store: str) -
     _change_summary(spark, source, t, extract.select(key), history, spark.read.parquet(path)).write.parquet(
         f"{store}/{name}/changes/{version}")
     append_log(spark, log_path, str(t), path)
-    return {"history": name, "source": source, "extracted_at": t, "path": path}
+    return {"history": name, "source": source, "extracted_at": t, "path": path, "pending": pending[1:]}
 
 
 def _change_summary(spark: SparkSession, source: str, t, keys: DataFrame, before: DataFrame | None, after: DataFrame) -> DataFrame:

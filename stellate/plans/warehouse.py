@@ -41,8 +41,9 @@ REPORT = "quality_report"
 def _fold_history(spark: SparkSession, root: str, source: str, manifest: Manifest) -> DataFrame:
     """Fold every extract that has arrived since the last run; the history's own log knows where to go on."""
     name, store = SNAPSHOTS[source][0], f"{manifest.folder}/histories"
-    while fold_next_extract(spark, root, source, store):
-        pass
+    folded = fold_next_extract(spark, root, source, store)
+    while folded and folded["pending"]:
+        folded = fold_next_extract(spark, root, source, store, folded["pending"])
     log = read_log(spark, f"{store}/{name}/_log").collect()
     path = max(log, key=lambda r: r["entry"])["path"]
     return manifest.adopt(name, path)
@@ -63,9 +64,11 @@ def run_warehouse(spark: SparkSession, root: str, store: str) -> DataFrame:
     """
     manifest, raw = Manifest(spark, store), register_bronze(spark, root, RAW_SCHEMAS)
     jobs: dict[str, Future[tuple[DataFrame, str]]] = {}
+    raw_rows: dict[str, int] = {}
 
     def raw_table(name: str) -> tuple[DataFrame, str]:
-        return raw[name], files_state(raw[name])
+        state, raw_rows[name] = files_state(raw[name])
+        return raw[name], state
 
     def history(source: str) -> tuple[DataFrame, str]:
         return _fold_history(spark, root, source, manifest), manifest.state(SNAPSHOTS[source][0])
@@ -85,7 +88,6 @@ def run_warehouse(spark: SparkSession, root: str, store: str) -> DataFrame:
         jobs[SOCIAL_LOAD] = pool.submit(social)
         for name in MODELS:
             jobs[name] = pool.submit(model, name)
-        bronze = {name: pool.submit(raw[name].count) for name in raw}
         built = {name: job.result() for name, job in jobs.items()}
 
     checked = {f"retail_{name}": name for name in checks.RULES}
@@ -93,7 +95,7 @@ def run_warehouse(spark: SparkSession, root: str, store: str) -> DataFrame:
         {name: built[relation][0] for relation, name in checked.items()}))
     failed = {r["model"]: r["count"] for r in report.filter("not passed").groupBy("model").count().collect()}
     silver = {SNAPSHOTS[source][0] for source in SNAPSHOTS}
-    rows = [("bronze", name, bronze[name].result(), None) for name in raw]
+    rows = [("bronze", name, raw_rows[name], None) for name in raw]
     rows += [("silver" if name in silver else "gold", name, manifest.row_count(name),
               failed.get(checked[name], 0) if name in checked else None) for name in built if name not in raw]
     return spark.createDataFrame(rows, "layer string, relation string, row_count long, failed_rules long")

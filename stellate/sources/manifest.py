@@ -19,11 +19,15 @@ from .sinks import new_run_id, read_if_stored
 _SCHEMA = "relation string, inputs string, path string, row_count long, written_at timestamp"
 
 
-def files_state(table: DataFrame) -> str:
-    """A short text that changes when a stored table's files do. Reads no columns, only what Spark knows of the files."""
-    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    found = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
-    return f"{found[0]}:{found[1]}"
+def files_state(table: DataFrame) -> tuple[str, int]:
+    """A short text that changes when a stored table's files do, and the table's row count.
+
+    Both come from one pass that reads no columns, only what Spark knows of the files.
+    """
+    names = ("file_path", "file_size", "file_modification_time")
+    files = table.select(*(f"_metadata.{name}" for name in names)).groupBy(*names).agg(F.count(F.lit(1)).alias("rows"))
+    found = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*names).cast("decimal(38,0)")), F.sum("rows")).first()
+    return f"{found[0]}:{found[1]}", found[2] or 0
 
 
 class Manifest:

@@ -3,7 +3,7 @@
 import pytest
 
 from stellate.plans import audit, erp, jobs, retail, warehouse
-from stellate.sources.manifest import Manifest
+from stellate.sources.manifest import Manifest, files_state
 from stellate.warehouse import main
 
 from .helpers import data_dir, spark_rows
@@ -66,6 +66,27 @@ def test_a_stopped_run_goes_on_without_lost_or_repeated_rows(spark, finished, sc
     assert len(done) == len(set(done))
 
 
+def test_extracts_are_looked_up_once_however_many_are_folded(spark, scratch_dir, monkeypatch):
+    looked, times = [], jobs.extract_times
+    monkeypatch.setattr(jobs, "extract_times", lambda rows: looked.append(found := times(rows)) or found)
+    manifest = Manifest(spark, f"{scratch_dir}/warehouse-lookups")
+    history = warehouse._fold_history(spark, data_dir(ROOT), "customers_data", manifest)
+    assert len(looked) == 1 and len(looked[0]) > 1
+    assert _rows(history) == _rows(retail.retail_customer_history(spark, data_dir(ROOT)).select(history.columns))
+
+
+def test_one_pass_over_the_files_gives_their_state_and_row_count(spark, scratch_dir):
+    path = f"{scratch_dir}/counted-files"
+    spark.range(0).write.parquet(path)
+    assert files_state(spark.read.parquet(path))[1] == 0
+    spark.range(7).union(spark.range(7)).repartition(3).write.mode("append").parquet(path)
+    before = files_state(spark.read.parquet(path))
+    assert before[1] == 14 and files_state(spark.read.parquet(path)) == before
+    spark.range(1).write.mode("append").parquet(path)
+    after = files_state(spark.read.parquet(path))
+    assert after[1] == 15 and after[0] != before[0]
+
+
 def test_every_fold_writes_its_change_summary(spark, finished):
     written = None
     for source, (name, *_) in jobs.SNAPSHOTS.items():
